@@ -32,14 +32,17 @@ def parse_listing_fields(raw: DataFrame) -> DataFrame:
     and the sale flag are lower-cased and trimmed; brand, name and categories
     are trimmed with case kept. NA tokens become NULL first.
     """
-    cols = {name: parse_decimal(null_if_na_token(src)) for name, src in PRICE_FIELDS}
-    cols.update({name: normalize_text(null_if_na_token(src)) for name, src in LOWERED_FIELDS})
-    cols.update({name: strip_text(null_if_na_token(src)) for name, src in TRIMMED_FIELDS})
+    present = set(raw.columns)
+    cols = {name: parse_decimal(null_if_na_token(src)) for name, src in PRICE_FIELDS if src in present}
+    cols.update({name: normalize_text(null_if_na_token(src)) for name, src in LOWERED_FIELDS if src in present})
+    cols.update({name: strip_text(null_if_na_token(src)) for name, src in TRIMMED_FIELDS if src in present})
     return raw.withColumns(cols)
 
 
 def with_discount(df: DataFrame) -> DataFrame:
-    """Add discount_percentage, clipped to [0, 95]."""
+    """Add discount_percentage, clipped to [0, 95] (when both prices are present)."""
+    if "actual_price" not in df.columns or "discounted_price" not in df.columns:
+        return df
     return df.withColumn("discount_percentage", discount_percentage("actual_price", "discounted_price"))
 
 

@@ -36,7 +36,7 @@ from pricelens.operators.identity import with_listing_id
 from pricelens.operators.ordering import percentile_rank_table
 from pricelens.operators.synthetic import SEED, with_synthetic_rating, with_synthetic_rating_count
 from pricelens.sources.tables import (
-    CATEGORY_RULES, CONDITION_RATINGS, read_raw_listings, read_table,
+    CATEGORY_RULES, CONDITION_RATINGS, SOURCE_KEY, read_raw_listings, read_table,
 )
 
 CLEAN_COLUMNS = [
@@ -65,16 +65,31 @@ def row_fields(rules: list[KeywordRule], ratings: dict[str, float]):
     """The per-row derivations that depend only on a row's own values."""
     def derive(df: DataFrame) -> DataFrame:
         out = with_discount(parse_listing_fields(df))
-        return out.withColumns({
-            "category_clean": keyword_category("categories_raw", rules),
-            "base_rating": condition_base_rating("condition", ratings),
-        })
+        extra = {}
+        if "categories_raw" in out.columns:
+            extra["category_clean"] = keyword_category("categories_raw", rules)
+        if "condition" in out.columns:
+            extra["base_rating"] = condition_base_rating("condition", ratings)
+        return out.withColumns(extra) if extra else out
     return derive
 
 
-def identified_listings(inputs: ListingInputs) -> DataFrame:
-    """Every raw row, copies kept, with listing_id and the parsed per-row fields."""
-    return with_listing_id(inputs.raw, row_fields(inputs.rules, inputs.ratings))
+# Raw columns the clean table is derived from.
+PREPARED_RAW_COLUMNS = [
+    "prices_amount_max", "prices_amount_min", "prices_condition", "prices_availability",
+    "prices_is_sale", "brand", "name", "categories",
+]
+
+
+def identified_listings(inputs: ListingInputs, raw_columns: list[str] | None = None) -> DataFrame:
+    """Every raw row, copies kept, with listing_id and the parsed per-row fields.
+
+    Copies share their source key, so numbering them only needs the source key
+    and the columns the caller uses; the projection keeps the shuffle narrow.
+    """
+    cols = raw_columns or PREPARED_RAW_COLUMNS
+    raw = inputs.raw.select(*SOURCE_KEY, *[c for c in cols if c not in SOURCE_KEY])
+    return with_listing_id(raw, row_fields(inputs.rules, inputs.ratings))
 
 
 def list_price_ranks(raw: DataFrame) -> DataFrame:
@@ -86,7 +101,9 @@ def list_price_ranks(raw: DataFrame) -> DataFrame:
 def with_synthetic_columns(listings: DataFrame, raw: DataFrame, seed: int = SEED) -> DataFrame:
     """Add pct_rank, rating and rating_count to identified listings."""
     ranked = listings.join(list_price_ranks(raw), on="actual_price", how="left")
-    return with_synthetic_rating_count(with_synthetic_rating(ranked, seed=seed), seed=seed)
+    if "base_rating" in ranked.columns:
+        ranked = with_synthetic_rating(ranked, seed=seed)
+    return with_synthetic_rating_count(ranked, seed=seed)
 
 
 def with_derived_features(df: DataFrame) -> DataFrame:
@@ -101,9 +118,14 @@ def trim_bounds(raw: DataFrame) -> tuple[float | None, float | None]:
     return collect_bounds(outlier_bounds(valid_prices(raw)))
 
 
+def rated_listings(inputs: ListingInputs, seed: int = SEED, raw_columns: list[str] | None = None) -> DataFrame:
+    """Every raw row with its parsed fields, category, base rating, pct_rank and synthetic columns."""
+    return with_synthetic_columns(identified_listings(inputs, raw_columns), inputs.raw, seed)
+
+
 def prepare_listings(inputs: ListingInputs, seed: int = SEED) -> DataFrame:
     """The clean listings table (columns ``CLEAN_COLUMNS``), one row per surviving observation."""
-    rows = with_synthetic_columns(identified_listings(inputs), inputs.raw, seed)
+    rows = rated_listings(inputs, seed)
     q_low, q_high = trim_bounds(inputs.raw)
     clean = trim_outliers(filter_valid_prices(rows), q_low, q_high)
     return with_derived_features(clean).select(*CLEAN_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -39,20 +41,21 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables, models and checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    set with ``SparkContext.setCheckpointDir``). Jobs never fall back to a
-    machine-local temporary folder: on a cluster such a folder would not be
-    visible to other executors or survive their loss.
+    set with ``SparkContext.setCheckpointDir``). On a cluster, jobs never fall
+    back to a machine-local temporary folder: it would not be visible to other
+    executors or survive their loss. Only a local-mode session without the
+    setting gets a temporary folder of its own.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running jobs")
+        # A single-machine session (tests, notebooks) has no cluster folder;
+        # its own temporary folder is shared by all of its executor threads.
+        folder = tempfile.mkdtemp(prefix="pricelens-")
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
