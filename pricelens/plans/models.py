@@ -41,6 +41,8 @@ MODEL_NAMES = ["linear_regression", "decision_tree", "random_forest"]
 SPLIT_SEED = 42
 SPLIT_SALT = "split"
 TEST_FRACTION = 0.2
+# Changes whenever what a fitted set holds, or how it is computed, changes.
+FITTED_SET_FORMAT = 1
 
 
 @dataclass(frozen=True)
@@ -205,7 +207,7 @@ def predict_all(features: DataFrame, scaling, linear, tree, forest) -> DataFrame
 
 def _fingerprint(data_dir: str, params: ModelParams) -> str:
     """Identify the inputs (paths, sizes, modification times) and parameters of a fit."""
-    parts = {"params": asdict(params), "tables": {}}
+    parts = {"params": asdict(params), "format": FITTED_SET_FORMAT, "tables": {}}
     for name in (LISTING_PRICES, CATEGORY_RULES, CONDITION_RATINGS):
         path = table_path(data_dir, name)
         local = local_path(path)

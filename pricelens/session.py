@@ -59,9 +59,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+WORKSPACE_CONF = "spark.pricelens.workspace"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``work_path(spark, 'models')``."""
-    return "/".join([shared_folder(spark), "pricelens", *parts])
+    """A path below the shared folder, e.g. ``work_path(spark, 'models')``.
+
+    Setting ``spark.pricelens.workspace`` puts a session's tables, models and
+    stores in a sub-folder of their own, apart from other sessions' work.
+    """
+    workspace = spark.conf.get(WORKSPACE_CONF, None)
+    return "/".join([shared_folder(spark), "pricelens", *([workspace] if workspace else []), *parts])
 
 
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
