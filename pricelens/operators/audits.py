@@ -11,7 +11,8 @@ from pricelens.sources.tables import SOURCE_KEY
 
 # One instant of a dateSeen list: YYYY-MM-DDTHH:MM:SSZ (UTC).
 INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+# X reads the trailing Z as the UTC offset, so parsing does not depend on the session time zone.
+INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
 def product_price_span(valid: DataFrame) -> DataFrame:

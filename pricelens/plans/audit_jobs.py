@@ -80,9 +80,9 @@ p AS (SELECT source_file, source_line, id, ingested_at,
               FROM unnest(string_split(prices_date_seen, ',')) AS t(x)
               WHERE regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')) AS seen_at
       FROM d)
-SELECT source_file, source_line, id, seen_at::TIMESTAMPTZ AS seen_at, ingested_at,
-       (epoch_us(ingested_at) - epoch_us(seen_at::TIMESTAMPTZ)) / 3.6e9 AS lag_hours
-FROM p WHERE (epoch_us(ingested_at) - epoch_us(seen_at::TIMESTAMPTZ)) / 3.6e9 > 168
+SELECT source_file, source_line, id, timezone('UTC', seen_at) AS seen_at, ingested_at,
+       (epoch_us(ingested_at) - epoch_us(timezone('UTC', seen_at))) / 3.6e9 AS lag_hours
+FROM p WHERE (epoch_us(ingested_at) - epoch_us(timezone('UTC', seen_at))) / 3.6e9 > 168
 """
 
 
