@@ -157,8 +157,9 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
             if i == j:
                 corr = F.when(sda > 0, F.lit(1.0))
             else:
-                corr = F.when((sda > 0) & (sdb > 0), F.try_divide(cov, sda * sdb))
-                corr = F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))
+                # Rounding can push |corr| a hair above 1; clip, but keep NULL for constants.
+                ratio = F.try_divide(cov, sda * sdb)
+                corr = F.when((sda > 0) & (sdb > 0), F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
     return row.select(F.inline(F.array(*cells)))
 
