@@ -91,7 +91,7 @@ def split_draw(key: str = "listing_id", seed: int = SPLIT_SEED) -> F.Column:
     return uniform_unit(key, seed, SPLIT_SALT)
 
 
-def test_size(n: int, fraction: float = TEST_FRACTION) -> int:
+def held_out_count(n: int, fraction: float = TEST_FRACTION) -> int:
     """The held-out row count: ceil(fraction * n)."""
     return int(math.ceil(fraction * n))
 
@@ -106,7 +106,7 @@ def train_test_split(df: DataFrame, fraction: float = TEST_FRACTION, seed: int =
     """
     drawn = df.withColumn("_draw", split_draw(key, seed))
     n = drawn.count()
-    cut = cut_by_uniform_draw(drawn, "_draw", key, test_size(n, fraction))
+    cut = cut_by_uniform_draw(drawn, "_draw", key, held_out_count(n, fraction))
     if cut is None:
         is_test = F.lit(False)
     else:
