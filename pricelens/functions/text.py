@@ -13,10 +13,12 @@ NA_TOKENS = [
     "nan", "null",
 ]
 
-# The Unicode White_Space characters, as a regex character class.
-WHITE_SPACE_CLASS = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark,
+# U+2000 to U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +39,7 @@ def null_if_na_token(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Trim all Unicode white space from both ends, keeping case and inner space."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_text(c: Column | str) -> Column:

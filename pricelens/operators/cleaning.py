@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.numbers import parse_decimal
-from pricelens.functions.pricing import discount_percentage, raw_discount
+from pricelens.functions.numbers import clip, decimal_from_trimmed
+from pricelens.functions.pricing import DISCOUNT_CAP, raw_discount
 from pricelens.functions.text import normalize_text, null_if_na_token, strip_text
 from pricelens.operators.ordering import exact_quantiles
 
@@ -20,9 +20,17 @@ PARSED_COLUMNS = [name for name, _ in PRICE_FIELDS + LOWERED_FIELDS + TRIMMED_FI
 TRIM_PROBS = (0.01, 0.99)
 
 
+def _parse_price_columns(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+    # Trim into columns first, then parse: each step refers to a column, so the
+    # expression tree stays small and the trimming runs once per value.
+    trimmed = df.withColumns({f"_t_{name}": strip_text(null_if_na_token(src)) for name, src in fields})
+    parsed = trimmed.withColumns({name: decimal_from_trimmed(f"_t_{name}") for name, _ in fields})
+    return parsed.drop(*[f"_t_{name}" for name, _ in fields])
+
+
 def parse_prices(raw: DataFrame, fields: list[tuple[str, str]] = PRICE_FIELDS) -> DataFrame:
     """Add actual_price and discounted_price parsed from the feed's price text."""
-    return raw.withColumns({name: parse_decimal(null_if_na_token(src)) for name, src in fields})
+    return _parse_price_columns(raw, fields)
 
 
 def parse_listing_fields(raw: DataFrame) -> DataFrame:
@@ -33,23 +41,29 @@ def parse_listing_fields(raw: DataFrame) -> DataFrame:
     are trimmed with case kept. NA tokens become NULL first.
     """
     present = set(raw.columns)
-    cols = {name: parse_decimal(null_if_na_token(src)) for name, src in PRICE_FIELDS if src in present}
-    cols.update({name: normalize_text(null_if_na_token(src)) for name, src in LOWERED_FIELDS if src in present})
+    out = _parse_price_columns(raw, [(n, s) for n, s in PRICE_FIELDS if s in present])
+    cols = {name: normalize_text(null_if_na_token(src)) for name, src in LOWERED_FIELDS if src in present}
     cols.update({name: strip_text(null_if_na_token(src)) for name, src in TRIMMED_FIELDS if src in present})
-    return raw.withColumns(cols)
+    return out.withColumns(cols)
 
 
 def with_discount(df: DataFrame) -> DataFrame:
     """Add discount_percentage, clipped to [0, 95] (when both prices are present)."""
     if "actual_price" not in df.columns or "discounted_price" not in df.columns:
         return df
-    return df.withColumn("discount_percentage", discount_percentage("actual_price", "discounted_price"))
+    staged = df.withColumn("_raw_discount", raw_discount("actual_price", "discounted_price"))
+    return staged.withColumn("discount_percentage", clip("_raw_discount", 0.0, DISCOUNT_CAP)).drop("_raw_discount")
 
 
 def valid_price_condition() -> F.Column:
-    return (F.col("actual_price").isNotNull() & F.col("discounted_price").isNotNull()
-            & F.col("discount_percentage").isNotNull()
-            & (F.col("discounted_price") <= F.col("actual_price")))
+    """Both prices and the discount present, selling price not above list price.
+
+    The discount is present exactly when both prices are and the list price is
+    not zero, and a comparison with NULL is never true, so the condition needs
+    only two comparisons. Keeping it short matters: the optimizer copies the
+    parsing expressions into it when it pushes the filter towards the scan.
+    """
+    return (F.col("discounted_price") <= F.col("actual_price")) & (F.col("actual_price") != F.lit(0.0))
 
 
 def filter_valid_prices(df: DataFrame) -> DataFrame:
@@ -84,6 +98,14 @@ def trim_outliers(df: DataFrame, q_low: float | None, q_high: float | None,
     return df.where(F.col(col).between(F.lit(q_low), F.lit(q_high)))
 
 
+def kept_condition(q_low: float | None, q_high: float | None) -> F.Column:
+    """True for rows preparation keeps: valid prices within [q_low, q_high]; never NULL."""
+    if q_low is None or q_high is None:
+        return F.lit(False)
+    band = F.col("discounted_price").between(F.lit(q_low), F.lit(q_high))
+    return F.coalesce(valid_price_condition() & band, F.lit(False))
+
+
 def rejection_reason(q_low: float | None, q_high: float | None) -> F.Column:
     """The first reason preparation drops a parsed row, or NULL when it is kept."""
     a, d = F.col("actual_price"), F.col("discounted_price")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.numbers import parse_decimal, parse_whole
+from pricelens.functions.numbers import decimal_from_trimmed, whole_from_trimmed
+from pricelens.functions.text import strip_text
 
 # (reject_reason, check) in the order they are applied.
 CHECK_ORDER = [
@@ -21,14 +22,17 @@ MAX_REQUEST_DISCOUNT = 90.0
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Parse the five inputs: whole numbers for the category and count, finite decimals otherwise."""
-    return requests.select(
+    inputs = ["category_number", "actual_price", "discount_percentage", "rating", "rating_count"]
+    extra = [c for c in requests.columns if c == "submitted_at"]
+    trimmed = requests.select("request_id", *[strip_text(c).alias(c) for c in inputs], *extra)
+    return trimmed.select(
         "request_id",
-        parse_whole("category_number").alias("category_number"),
-        parse_decimal("actual_price").alias("actual_price"),
-        parse_decimal("discount_percentage").alias("discount_percentage"),
-        parse_decimal("rating").alias("rating"),
-        parse_whole("rating_count").alias("rating_count"),
-        *[c for c in requests.columns if c == "submitted_at"],
+        whole_from_trimmed("category_number").alias("category_number"),
+        decimal_from_trimmed("actual_price").alias("actual_price"),
+        decimal_from_trimmed("discount_percentage").alias("discount_percentage"),
+        decimal_from_trimmed("rating").alias("rating"),
+        whole_from_trimmed("rating_count").alias("rating_count"),
+        *extra,
     )
 
 

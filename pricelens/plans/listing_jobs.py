@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.pricing import formula_price, raw_discount
 from pricelens.operators.cleaning import (
-    filter_valid_prices, outlier_bounds, rejection_reason, trim_outliers, valid_prices,
+    filter_valid_prices, kept_condition, outlier_bounds, rejection_reason, trim_outliers, valid_prices,
 )
 from pricelens.plans.preparation import (
     CLEAN_LISTINGS_SQL, PARSED_LISTINGS_SQL, PRICE_OUTLIER_BOUNDS_SQL, RATED_LISTINGS_SQL,
@@ -226,9 +226,9 @@ def rejected_listings(inputs) -> DataFrame:
     """Raw observations that preparation drops, each with its first failing reason."""
     q_low, q_high = trim_bounds(inputs.raw)
     rows = identified_listings(inputs, ["prices_amount_max", "prices_amount_min"])
-    reason = rejection_reason(q_low, q_high)
-    return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("listing_id", "reason", "actual_price", "discounted_price"))
+    dropped = rows.where(~kept_condition(q_low, q_high))
+    return dropped.select("listing_id", rejection_reason(q_low, q_high).alias("reason"), "actual_price",
+                          "discounted_price")
 
 
 def rejected_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # HotSpot does not compile methods above 8000 bytes of bytecode; larger
+    # generated stages run faster outside whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
