@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from pricelens.plans.models import (
     scaling_stats, standardize, train_test_split,
 )
 from pricelens.plans.preparation import CLEAN_LISTINGS_SQL, clean_listings
-from pricelens.plans.storage import save_output
+from pricelens.plans.storage import save_output, write_table
+from pricelens.session import work_path
 from pricelens.sources.tables import read_raw_listings
 
 RESIDUAL_BINS = 50
@@ -22,8 +25,12 @@ SAMPLE_SEED = 0
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows of the clean listings, written once so that the split's
+    several passes (count, histogram, boundary) read them instead of recomputing."""
     clean = clean_listings(spark, data_dir)
-    return assemble_price_features(clean, category_codes(clean))
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return write_table(assemble_price_features(clean, category_codes(clean)),
+                       work_path(spark, "tables", f"price_features-{tag}"))
 
 
 def encode_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +50,8 @@ SELECT c.listing_id, c.category_clean, codes.category_encoded FROM c JOIN codes
 
 def assemble_price_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the seven model features of every clean listing."""
-    return _features(spark, data_dir)
+    clean = clean_listings(spark, data_dir)
+    return assemble_price_features(clean, category_codes(clean))
 
 
 _FEATURES_SQL = f"""
@@ -77,7 +85,7 @@ TRAIN_TEST_SPLIT_SQL = f"SELECT listing_id, split FROM ({_SPLIT_SQL}) s"
 
 def standardize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features scaled by the training rows' means and population deviations."""
-    features = train_test_split(_features(spark, data_dir)).cache()
+    features = train_test_split(_features(spark, data_dir))
     scaled = standardize(features, scaling_stats(features))
     return scaled.select("listing_id", "split", *[f"z_{c}" for c in FEATURES])
 
@@ -102,11 +110,8 @@ def _predictions(spark: SparkSession, data_dir: str, params: ModelParams | None
 
 def linear_price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares predictions for every clean listing, with the draws the fit used."""
-    models = fitted_models(spark, data_dir)
-    preds = models.predictions.where(F.col("model") == "linear_regression")
-    draws = models.features.select("listing_id", "rating", "rating_count")
-    return (preds.join(draws, on="listing_id")
-            .select("listing_id", "split", "rating", "rating_count", "label", "prediction"))
+    preds = fitted_models(spark, data_dir).predictions.where(F.col("model") == "linear_regression")
+    return preds.select("listing_id", "split", "rating", "rating_count", "label", "prediction")
 
 
 def decision_tree_price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,9 +205,10 @@ def error_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and category: test rows, mean absolute error and mean signed error."""
     models = fitted_models(spark, data_dir)
     test = models.predictions.where(F.col("split") == "test")
-    labels = models.categories.select("category_encoded", F.col("category").alias("category_clean"))
-    coded = models.features.select("listing_id", F.col("category_encoded").cast("bigint").alias("category_encoded"))
-    with_cat = test.join(coded, on="listing_id").join(F.broadcast(labels), on="category_encoded")
+    # One row per category label: a broadcast of a table bounded by the keyword rules.
+    labels = models.categories.select(F.col("category_encoded").cast("double").alias("category_encoded"),
+                                      F.col("category").alias("category_clean"))
+    with_cat = test.join(F.broadcast(labels), on="category_encoded")
     return with_cat.groupBy("model", "category_clean").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae"),

@@ -42,7 +42,7 @@ SPLIT_SEED = 42
 SPLIT_SALT = "split"
 TEST_FRACTION = 0.2
 # Changes whenever what a fitted set holds, or how it is computed, changes.
-FITTED_SET_FORMAT = 1
+FITTED_SET_FORMAT = 2
 
 
 @dataclass(frozen=True)
@@ -134,11 +134,14 @@ def scaling_stats(features: DataFrame, cols: list[str] = FEATURES) -> dict[str,
     return stats
 
 
+def with_standardized(features: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
+    """Add z_<feature> = (x - mean) / sd with the training statistics, keeping the features."""
+    return features.withColumns({f"z_{c}": (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in stats.items()})
+
+
 def standardize(features: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
     """Replace each feature by z_<feature> = (x - mean) / sd with the training statistics."""
-    z = [((F.col(c) - F.lit(m)) / F.lit(s)).alias(f"z_{c}") for c, (m, s) in stats.items()]
-    keep = [c for c in features.columns if c not in stats]
-    return features.select(*keep, *z)
+    return with_standardized(features, stats).drop(*stats)
 
 
 # ---------------------------------------------------------------------------
@@ -187,22 +190,26 @@ def fit_forest(train: DataFrame, params: ModelParams) -> RandomForestRegressionM
                                  cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512).fit(data)
 
 
+PREDICTION_EXTRAS = ["rating", "rating_count", "category_encoded"]
+
+
 def predict_all(features: DataFrame, scaling, linear, tree, forest) -> DataFrame:
-    """Long-form predictions (listing_id, model, split, label, prediction), unfloored."""
+    """Long-form predictions (listing_id, model, split, label, prediction), unfloored.
+
+    The three models score each row in one pass (each adds a column), then the
+    columns are unpivoted. The rows also carry the synthetic draws and the
+    category code, so reports need no join back to the features.
+    """
     base = features.select("listing_id", "split", "label", *FEATURES)
-    lin = linear.transform(_vector(standardize(base, scaling), [f"z_{c}" for c in FEATURES]))
-    raw = _vector(base, FEATURES)
-    parts = [
-        lin.select("listing_id", F.lit("linear_regression").alias("model"), "split", "label", "prediction"),
-        tree.transform(raw).select("listing_id", F.lit("decision_tree").alias("model"), "split", "label",
-                                   "prediction"),
-        forest.transform(raw).select("listing_id", F.lit("random_forest").alias("model"), "split", "label",
-                                     "prediction"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    vectors = _vector(_vector(with_standardized(base, scaling), [f"z_{c}" for c in FEATURES], "z_features"),
+                      FEATURES)
+    lin = linear.copy().setFeaturesCol("z_features").setPredictionCol("linear_regression")
+    tree = tree.copy().setFeaturesCol("features").setPredictionCol("decision_tree")
+    forest = forest.copy().setFeaturesCol("features").setPredictionCol("random_forest")
+    scored = forest.transform(tree.transform(lin.transform(vectors)))
+    wide = scored.select("listing_id", "split", "label", *PREDICTION_EXTRAS, *MODEL_NAMES)
+    return wide.unpivot(["listing_id", "split", "label", *PREDICTION_EXTRAS], MODEL_NAMES, "model", "prediction") \
+        .select("listing_id", "model", "split", "label", "prediction", *PREDICTION_EXTRAS)
 
 
 def _fingerprint(data_dir: str, params: ModelParams) -> str:
@@ -245,8 +252,10 @@ def fit_models(spark: SparkSession, clean: DataFrame, folder: str, params: Model
     codes = category_codes(clean)
     codes = write_table(codes.withColumn("category_number", F.col("category_encoded") + 1)
                         .withColumnRenamed("category_clean", "category"), f"{folder}/categories")
-    feature_rows = assemble_price_features(clean, codes.withColumnRenamed("category", "category_clean")
-                                           .select("category_clean", "category_encoded"))
+    feature_rows = write_table(
+        assemble_price_features(clean, codes.withColumnRenamed("category", "category_clean")
+                                .select("category_clean", "category_encoded")), f"{folder}/feature_rows")
+    # The split counts and ranks the rows more than once; it reads the written rows each time.
     split = train_test_split(feature_rows, params.test_fraction, params.split_seed)
     features = write_table(split, f"{folder}/features")
     scaling = scaling_stats(features)
