@@ -44,7 +44,8 @@ def test_fitted_models_obey_their_laws(spark, small_dir):
     x = train[FEATURES].to_numpy()
     design = np.column_stack([np.ones(len(x)), x])
     coef, *_ = np.linalg.lstsq(design, train.label.to_numpy(), rcond=None)
-    merged = preds[preds.model == "linear_regression"].merge(feats, on=["listing_id", "split", "label"])
+    linear = preds[preds.model == "linear_regression"][["listing_id", "split", "label", "prediction"]]
+    merged = linear.merge(feats, on=["listing_id", "split", "label"])
     expected = np.column_stack([np.ones(len(merged)), merged[FEATURES].to_numpy()]) @ coef
     assert np.allclose(merged.prediction.to_numpy(), expected, rtol=1e-6, atol=1e-5)
     residuals = merged[merged.split == "train"].label - merged[merged.split == "train"].prediction
