@@ -54,8 +54,15 @@ def cumulative_counts(df: DataFrame, value_col: str, group_cols: list[str] | tup
                        GROUP_TOTAL))
     if not groups:
         # At most B rows: one per bucket.
-        offsets = F.broadcast(offsets)
-    joined = local.join(offsets, on=[BUCKET, *groups], how="inner")
+        joined = local.join(F.broadcast(offsets), on=BUCKET, how="inner")
+    else:
+        # Group keys may be NULL (a group of its own), so they are matched null-safely.
+        renamed = offsets.select(F.col(BUCKET).alias("_o_bucket"), *[F.col(g).alias(f"_o_{g}") for g in groups],
+                                 "_bucket_before", GROUP_TOTAL)
+        cond = F.col(BUCKET) == F.col("_o_bucket")
+        for g in groups:
+            cond = cond & local[g].eqNullSafe(F.col(f"_o_{g}"))
+        joined = local.join(renamed, cond, how="inner")
     return joined.select(*groups, value_col, WEIGHT,
                          (F.col("_bucket_before") + F.col("_cum_in_bucket")).alias(CUM_BEFORE),
                          GROUP_TOTAL)

@@ -14,6 +14,7 @@ from pricelens.functions.text import strip_text, null_if_na_token
 from pricelens.operators.cleaning import (
     filter_valid_prices, parse_prices, trim_outliers, with_discount,
 )
+from pricelens.operators.ordering import exact_quantiles
 from pricelens.operators.profiling import (
     category_box_outliers, category_box_stats, category_counts, category_mean_price,
     category_median_price, category_price_summary, correlation_matrix, histogram, missing_profile,
@@ -264,3 +265,32 @@ def approx_distinct_products_per_category_job(spark: SparkSession, data_dir: str
         F.approx_count_distinct("id", rsd).alias("products"))
 
 
+
+
+def brand_price_summary(clean: DataFrame) -> DataFrame:
+    """Per brand (case-folded, since feeds spell one brand in several cases): listings, mean and median
+    selling price, and mean discount. Listings without a brand form one group with a NULL brand.
+
+    Brands are many, so the medians come from the distributed exact quantiles and are joined back
+    without a broadcast.
+    """
+    keyed = clean.withColumn("brand", F.lower("brand"))
+    stats = keyed.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("discounted_price").alias("mean_price"),
+        F.avg("discount_percentage").alias("mean_discount"))
+    medians = exact_quantiles(keyed, "discounted_price", [0.5], ["brand"], names=["median_price"])
+    medians = medians.withColumnRenamed("brand", "_median_brand")
+    joined = stats.join(medians, stats["brand"].eqNullSafe(medians["_median_brand"]), how="left")
+    return joined.select("brand", "listings", "mean_price", "median_price", "mean_discount")
+
+
+def brand_price_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price summary per brand of the clean listings."""
+    return brand_price_summary(clean_listings(spark, data_dir))
+
+
+BRAND_PRICE_SUMMARY_SQL = f"""
+SELECT lower(brand) AS brand, CAST(count(*) AS BIGINT) AS listings, avg(discounted_price) AS mean_price,
+       quantile_cont(discounted_price, 0.5) AS median_price, avg(discount_percentage) AS mean_discount
+FROM ({CLEAN_LISTINGS_SQL}) c GROUP BY 1
+"""

@@ -43,6 +43,7 @@ CASES = [
      profile_jobs.FEATURE_CORRELATION_MATRIX_SQL),
     ("discount_price_points", profile_jobs.discount_price_points_job, profile_jobs.DISCOUNT_PRICE_POINTS_SQL),
     ("category_price_summary", profile_jobs.category_price_summary_job, profile_jobs.CATEGORY_PRICE_SUMMARY_SQL),
+    ("brand_price_summary", profile_jobs.brand_price_summary_job, profile_jobs.BRAND_PRICE_SUMMARY_SQL),
     ("encode_categories", model_jobs.encode_categories_job, model_jobs.ENCODE_CATEGORIES_SQL),
     ("assemble_price_features", model_jobs.assemble_price_features_job, model_jobs.ASSEMBLE_PRICE_FEATURES_SQL),
     ("train_test_split", model_jobs.train_test_split_job, model_jobs.TRAIN_TEST_SPLIT_SQL),
@@ -65,7 +66,7 @@ CASES = [
 
 
 # The odd tables (nulls, repeated rows and keys) run through the jobs with the most edge handling.
-ODD_CASES = {"parse_listing_fields", "price_percentile_rank", "prepare_listings", "rejected_listings",
+ODD_CASES = {"parse_listing_fields", "brand_price_summary", "price_percentile_rank", "prepare_listings", "rejected_listings",
              "category_box_stats", "price_histogram", "category_rule_coverage", "repeated_listing_rows",
              "late_listing_observations", "validate_price_requests", "request_rejection_summary",
              "product_price_span", "stream_clean_listings", "train_test_split"}
