@@ -16,7 +16,8 @@ from pricelens.operators.cleaning import (
 )
 from pricelens.plans.preparation import (
     CLEAN_LISTINGS_SQL, PARSED_LISTINGS_SQL, PRICE_OUTLIER_BOUNDS_SQL, RATED_LISTINGS_SQL,
-    VALID_LISTINGS_SQL, clean_listings, identified_listings, load_inputs, rated_listings, trim_bounds,
+    CATEGORY_COLUMNS, PRICE_COLUMNS, VALID_LISTINGS_SQL, clean_listings, identified_listings, load_inputs,
+    rated_listings, trim_bounds,
 )
 from pricelens.plans.storage import save_output
 from pricelens.sources.tables import LISTING_PRICES, drop_unnamed_columns, read_table
@@ -115,7 +116,10 @@ FILTER_VALID_PRICES_SQL = f"SELECT {', '.join(_PRICE_COLUMNS)} FROM ({VALID_LIST
 
 
 def price_outlier_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact 1st and 99th percentiles of the selling price over the valid observations."""
+    """Exact 1st and 99th percentiles of the selling price over the valid observations.
+
+    Reference SQL: ``PRICE_OUTLIER_BOUNDS_SQL``, shared with the preparation.
+    """
     inputs = load_inputs(spark, data_dir)
     return outlier_bounds(valid_prices(inputs.raw))
 
@@ -140,7 +144,7 @@ def prepare_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derived_price_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log list price and price-to-discount ratio of every clean listing."""
-    return clean_listings(spark, data_dir).select(
+    return clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS).select(
         "listing_id", "actual_price", "discount_percentage", "log_actual_price", "price_disc_ratio")
 
 
@@ -163,7 +167,7 @@ def distinct_categories(clean: DataFrame) -> DataFrame:
 
 def distinct_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean category labels, sorted by code point and numbered from 1."""
-    return distinct_categories(clean_listings(spark, data_dir))
+    return distinct_categories(clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS))
 
 
 DISTINCT_CATEGORIES_SQL = f"""
@@ -174,7 +178,7 @@ FROM (SELECT DISTINCT category_clean AS category FROM ({CLEAN_LISTINGS_SQL}) c)
 
 def clean_price_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean row count and the lowest and highest clean selling price."""
-    clean = clean_listings(spark, data_dir)
+    clean = clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS)
     return clean.agg(F.count(F.lit(1)).alias("clean_rows"), F.min("discounted_price").alias("min_price"),
                      F.max("discounted_price").alias("max_price"))
 
@@ -188,7 +192,7 @@ FROM ({CLEAN_LISTINGS_SQL}) c
 
 def capped_discounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings whose raw discount exceeded the 95% cap."""
-    clean = clean_listings(spark, data_dir)
+    clean = clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS)
     return (clean.withColumn("raw_discount", raw_discount("actual_price", "discounted_price"))
             .where(F.col("raw_discount") > 95)
             .select("listing_id", "actual_price", "discounted_price", "raw_discount", "discount_percentage"))
@@ -204,7 +208,7 @@ WHERE (actual_price - discounted_price) / actual_price * 100 > 95
 
 def formula_price_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean listings the discount formula alone prices back exactly."""
-    clean = clean_listings(spark, data_dir)
+    clean = clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS)
     err = F.abs(formula_price("actual_price", "discount_percentage") - F.col("discounted_price"))
     tol = F.lit(1e-6) * F.greatest(F.lit(1.0), F.col("discounted_price"))
     out = clean.agg(F.count(F.lit(1)).alias("clean_rows"),

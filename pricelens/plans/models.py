@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.draws import uniform_unit
 from pricelens.operators.ordering import cut_by_uniform_draw
-from pricelens.plans.preparation import clean_listings
+from pricelens.plans.preparation import MODEL_COLUMNS, clean_listings
 from pricelens.plans.storage import write_table
 from pricelens.session import local_path, work_path
 from pricelens.sources.tables import CATEGORY_RULES, CONDITION_RATINGS, LISTING_PRICES, table_path
@@ -302,6 +302,6 @@ def fitted_models(spark: SparkSession, data_dir: str, params: ModelParams | None
     if _exists(spark, f"{folder}/_COMPLETE"):
         models = load_models(spark, folder, params)
     else:
-        models = fit_models(spark, clean_listings(spark, data_dir), folder, params)
+        models = fit_models(spark, clean_listings(spark, data_dir, raw_columns=MODEL_COLUMNS), folder, params)
     _IN_PROCESS[key] = models
     return models

@@ -22,7 +22,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.functions.pricing import log_price, price_discount_ratio
 from pricelens.functions.rules import (
@@ -123,17 +122,31 @@ def rated_listings(inputs: ListingInputs, seed: int = SEED, raw_columns: list[st
     return with_synthetic_columns(identified_listings(inputs, raw_columns), inputs.raw, seed)
 
 
-def prepare_listings(inputs: ListingInputs, seed: int = SEED) -> DataFrame:
-    """The clean listings table (columns ``CLEAN_COLUMNS``), one row per surviving observation."""
-    rows = rated_listings(inputs, seed)
+# Raw columns behind the clean columns that only some reports need.
+PRICE_COLUMNS = ["prices_amount_max", "prices_amount_min"]
+CATEGORY_COLUMNS = PRICE_COLUMNS + ["categories"]
+RATING_COLUMNS = PRICE_COLUMNS + ["prices_condition"]
+MODEL_COLUMNS = PRICE_COLUMNS + ["categories", "prices_condition"]
+
+
+def prepare_listings(inputs: ListingInputs, seed: int = SEED, raw_columns: list[str] | None = None) -> DataFrame:
+    """The clean listings table (columns ``CLEAN_COLUMNS``), one row per surviving observation.
+
+    ``raw_columns`` limits the raw columns read (the prices are always read);
+    the clean columns derived from the others are then left out. Rows and the
+    remaining values are the same, and the copy numbering shuffles less.
+    """
+    cols = None if raw_columns is None else list(dict.fromkeys(PRICE_COLUMNS + list(raw_columns)))
+    rows = rated_listings(inputs, seed, cols)
     q_low, q_high = trim_bounds(inputs.raw)
-    clean = trim_outliers(filter_valid_prices(rows), q_low, q_high)
-    return with_derived_features(clean).select(*CLEAN_COLUMNS)
+    clean = with_derived_features(trim_outliers(filter_valid_prices(rows), q_low, q_high))
+    return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns])
 
 
-def clean_listings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def clean_listings(spark: SparkSession, data_dir: str, seed: int = SEED,
+                   raw_columns: list[str] | None = None) -> DataFrame:
     """Read the tables of ``data_dir`` and prepare the clean listings."""
-    return prepare_listings(load_inputs(spark, data_dir), seed)
+    return prepare_listings(load_inputs(spark, data_dir), seed, raw_columns)
 
 
 # ---------------------------------------------------------------------------

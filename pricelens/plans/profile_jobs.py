@@ -18,10 +18,9 @@ from pricelens.operators.ordering import exact_quantiles
 from pricelens.operators.profiling import (
     category_box_outliers, category_box_stats, category_counts, category_mean_price,
     category_median_price, category_price_summary, correlation_matrix, histogram, missing_profile,
-    with_position,
 )
 from pricelens.plans.preparation import (
-    CLEAN_LISTINGS_SQL, VALID_LISTINGS_SQL, _SQL_NA_TOKENS, clean_listings, identified_listings,
+    CATEGORY_COLUMNS, CLEAN_LISTINGS_SQL, PRICE_COLUMNS, RATING_COLUMNS, _SQL_NA_TOKENS, clean_listings, identified_listings,
     load_inputs,
 )
 from pricelens.sources.tables import LISTING_PRICES, read_table
@@ -62,7 +61,7 @@ MISSING_VALUE_PROFILE_SQL = _missing_sql()
 
 def category_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings per category, smallest first."""
-    return category_counts(clean_listings(spark, data_dir))
+    return category_counts(clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS))
 
 
 CATEGORY_COUNTS_SQL = f"""
@@ -74,7 +73,7 @@ FROM (SELECT category_clean, CAST(count(*) AS BIGINT) AS listings FROM ({CLEAN_L
 
 def category_mean_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average clean selling price per category, lowest first: the study's headline answer."""
-    return category_mean_price(clean_listings(spark, data_dir))
+    return category_mean_price(clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS))
 
 
 CATEGORY_MEAN_PRICE_SQL = f"""
@@ -86,7 +85,7 @@ FROM (SELECT category_clean, avg(discounted_price) AS mean_price FROM ({CLEAN_LI
 
 def category_median_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median clean selling price per category, lowest first."""
-    return category_median_price(clean_listings(spark, data_dir))
+    return category_median_price(clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS))
 
 
 CATEGORY_MEDIAN_PRICE_SQL = f"""
@@ -99,7 +98,7 @@ FROM (SELECT category_clean, quantile_cont(discounted_price, 0.5) AS median_pric
 
 def category_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and whiskers of the clean selling price per category."""
-    return category_box_stats(clean_listings(spark, data_dir))
+    return category_box_stats(clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS))
 
 
 _BOX_SQL = f"""
@@ -129,7 +128,7 @@ CATEGORY_BOX_STATS_SQL = _BOX_SQL + "SELECT * FROM box"
 
 def category_box_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings beyond their category's box-plot whiskers."""
-    return category_box_outliers(clean_listings(spark, data_dir))
+    return category_box_outliers(clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS))
 
 
 CATEGORY_BOX_OUTLIERS_SQL = _BOX_SQL + """
@@ -141,7 +140,7 @@ WHERE c.discounted_price < b.lower_whisker OR c.discounted_price > b.upper_whisk
 
 def price_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean selling prices in 60 equal-width bins."""
-    return histogram(clean_listings(spark, data_dir), "discounted_price", PRICE_BINS)
+    return histogram(clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS), "discounted_price", PRICE_BINS)
 
 
 def histogram_sql(source_sql: str, col: str, bins: int) -> str:
@@ -166,7 +165,7 @@ PRICE_HISTOGRAM_SQL = histogram_sql(CLEAN_LISTINGS_SQL, "discounted_price", PRIC
 
 def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic ratings of the clean listings in 20 equal-width bins."""
-    return histogram(clean_listings(spark, data_dir), "rating", RATING_BINS)
+    return histogram(clean_listings(spark, data_dir, raw_columns=RATING_COLUMNS), "rating", RATING_BINS)
 
 
 RATING_HISTOGRAM_SQL = histogram_sql(CLEAN_LISTINGS_SQL, "rating", RATING_BINS)
@@ -174,7 +173,7 @@ RATING_HISTOGRAM_SQL = histogram_sql(CLEAN_LISTINGS_SQL, "rating", RATING_BINS)
 
 def feature_correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations of the selling price and six numeric features, 7 x 7 in long form."""
-    return correlation_matrix(clean_listings(spark, data_dir), CORRELATED_COLUMNS)
+    return correlation_matrix(clean_listings(spark, data_dir, raw_columns=RATING_COLUMNS), CORRELATED_COLUMNS)
 
 
 def _corr_sql() -> str:
@@ -195,7 +194,8 @@ FEATURE_CORRELATION_MATRIX_SQL = _corr_sql()
 
 def discount_price_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discount, selling price and rating of every clean listing."""
-    return clean_listings(spark, data_dir).select("listing_id", "discount_percentage", "discounted_price", "rating")
+    clean = clean_listings(spark, data_dir, raw_columns=RATING_COLUMNS)
+    return clean.select("listing_id", "discount_percentage", "discounted_price", "rating")
 
 
 DISCOUNT_PRICE_POINTS_SQL = f"""
@@ -205,7 +205,7 @@ SELECT listing_id, discount_percentage, discounted_price, rating FROM ({CLEAN_LI
 
 def category_price_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per category: count, mean, median, extremes and mean discount of clean prices."""
-    return category_price_summary(clean_listings(spark, data_dir))
+    return category_price_summary(clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS))
 
 
 CATEGORY_PRICE_SUMMARY_SQL = f"""
@@ -246,7 +246,7 @@ def approx_trim_price_outliers_job(spark: SparkSession, data_dir: str) -> DataFr
 def approx_category_median_price_job(spark: SparkSession, data_dir: str,
                                      accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Approximate median clean selling price per category with exact counts."""
-    clean = clean_listings(spark, data_dir)
+    clean = clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS)
     return clean.groupBy("category_clean").agg(
         F.count(F.lit(1)).alias("listings"),
         F.percentile_approx("discounted_price", 0.5, accuracy).alias("approx_median"))
@@ -286,7 +286,7 @@ def brand_price_summary(clean: DataFrame) -> DataFrame:
 
 def brand_price_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price summary per brand of the clean listings."""
-    return brand_price_summary(clean_listings(spark, data_dir))
+    return brand_price_summary(clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS + ["brand"]))
 
 
 BRAND_PRICE_SUMMARY_SQL = f"""

@@ -10,7 +10,7 @@ from pricelens.functions.pricing import formula_price, log_price, price_discount
 from pricelens.operators.requests import resolve_categories, validate_requests
 from pricelens.plans.listing_jobs import distinct_categories
 from pricelens.plans.models import FEATURES, FittedModels, fitted_models
-from pricelens.plans.preparation import clean_listings, sql_decimal, sql_strip
+from pricelens.plans.preparation import CATEGORY_COLUMNS, clean_listings, sql_decimal, sql_strip
 from pricelens.plans.storage import save_output
 from pricelens.sources.tables import PRICE_REQUESTS, read_table
 
@@ -100,7 +100,7 @@ def resolve_request_category_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _clean_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_categories(clean_listings(spark, data_dir))
+    return distinct_categories(clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS))
 
 
 def formula_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
