@@ -55,6 +55,9 @@ class ModelParams:
     forest_min_leaf: int = 2
     forest_features: str = "5"
     max_bins: int = 32
+    # Split statistics per training pass. Deep trees have many small nodes whose
+    # statistics are dense arrays; smaller groups waste less and ran faster.
+    split_memory_mb: int = 128
     seed: int = 42
     test_fraction: float = TEST_FRACTION
     split_seed: int = SPLIT_SEED
@@ -187,7 +190,8 @@ def fit_forest(train: DataFrame, params: ModelParams) -> RandomForestRegressionM
                                  maxDepth=params.forest_depth, minInstancesPerNode=params.forest_min_leaf,
                                  featureSubsetStrategy=params.forest_features, maxBins=params.max_bins,
                                  bootstrap=True, subsamplingRate=1.0, seed=params.seed, impurity="variance",
-                                 cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512).fit(data)
+                                 cacheNodeIds=True, checkpointInterval=10,
+                                 maxMemoryInMB=params.split_memory_mb).fit(data)
 
 
 PREDICTION_EXTRAS = ["rating", "rating_count", "category_encoded"]
