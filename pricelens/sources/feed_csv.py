@@ -112,3 +112,29 @@ def parse_records(records: DataFrame, header: list[str] = FEED_HEADER) -> DataFr
 def parse_feed_lines(lines: DataFrame, header: list[str] = FEED_HEADER, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Raw listing records from a table of physical CSV lines."""
     return parse_records(assemble_records(lines, block_lines), header)
+
+
+def read_listing_csv(spark, paths: str | list[str], header: list[str] = FEED_HEADER,
+                     overflow_columns: int = 4) -> DataFrame:
+    """Read CSV export files (plain or gzip) into raw listing records with Spark's CSV reader.
+
+    The files carry the export header, which is skipped. Records may span lines
+    inside quotes. A few extra overflow columns catch surplus fields: a record
+    with a non-empty value there has more fields than the header and is
+    dropped (a record whose surplus fields are all empty gets through).
+    Empty fields and NA tokens become NULL; blank-header columns are dropped.
+    Each gzip file is read by one task, as gzip cannot be split.
+    """
+    slots = [f"_f{i}" for i in range(len(header))]
+    extra = [f"_x{i}" for i in range(overflow_columns)]
+    schema = ", ".join(f"{c} string" for c in slots + extra)
+    df = (spark.read.schema(schema)
+          .options(header="true", multiLine="true", escape='"', mode="PERMISSIVE")
+          .csv(paths)
+          .withColumn("source_file", F.col("_metadata.file_path")))
+    fits = F.lit(True)
+    for c in extra:
+        fits = fits & F.col(c).isNull()
+    named = [(slot, snake_case(name)) for slot, name in zip(slots, header) if name.strip()]
+    cols = [F.when(~F.col(slot).isin(NA_TOKENS), F.col(slot)).alias(name) for slot, name in named]
+    return df.where(fits).select("source_file", *cols)

@@ -7,7 +7,7 @@ import io
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pricelens.sources.feed_csv import FEED_HEADER, parse_feed_lines, snake_case
+from pricelens.sources.feed_csv import FEED_HEADER, parse_feed_lines, read_listing_csv, snake_case
 from pricelens.sources.observation_store import ObservationStore
 from pricelens.sources.tables import read_table
 
@@ -94,3 +94,21 @@ def test_store_ignores_a_load_that_stopped_before_its_ledger(spark, scratch):
     assert sorted(r.id for r in store.rows().collect()) == ["p1"]
     store.merge(_observations(spark, [("p9", "z", "f9", 2), ("p1", "a", "f1", 2)]))
     assert sorted(r.id for r in store.rows().collect()) == ["p1", "p9"]
+
+
+def test_csv_files_read_like_the_line_parser(spark, scratch):
+    import gzip
+
+    files = _files()
+    paths = []
+    for name, lines in files.items():
+        path = f"{scratch}/{name}.gz"
+        with gzip.open(path, "wt", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+        paths.append(path)
+    got = read_listing_csv(spark, paths).drop("source_file").toPandas()
+    want = parse_feed_lines(_lines_df(spark, files)).drop("source_file", "record_line").toPandas()
+    cols = list(want.columns)
+    a = got[cols].fillna("<NULL>").sort_values(cols).reset_index(drop=True)
+    b = want.fillna("<NULL>").sort_values(cols).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b)
