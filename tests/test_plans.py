@@ -68,3 +68,20 @@ def test_approximate_distinct_products_within_five_percent(spark, odd_dir):
     for cat, row in approx.items():
         assert row.observations == exact[cat].observations
         assert abs(row.products - exact[cat].products) <= 0.05 * exact[cat].products
+
+
+def test_approximate_category_median_within_rank_error(spark, odd_dir):
+    approx = {r.category_clean: r for r in profile_jobs.approx_category_median_price_job(spark, odd_dir).collect()}
+    clean = listing_jobs.clean_listings(spark, odd_dir, raw_columns=listing_jobs.CATEGORY_COLUMNS)
+    values: dict[str, list[float]] = {}
+    for r in clean.select("category_clean", "discounted_price").collect():
+        values.setdefault(r.category_clean, []).append(r.discounted_price)
+    assert set(approx) == set(values)
+    for cat, xs in values.items():
+        xs.sort()
+        n = len(xs)
+        row = approx[cat]
+        assert row.listings == n and row.approx_median in xs
+        below = sum(1 for v in xs if v < row.approx_median)
+        upto = sum(1 for v in xs if v <= row.approx_median)
+        assert below - 0.01 * n - 1 <= 0.5 * n <= upto + 0.01 * n + 1
