@@ -42,7 +42,7 @@ SPLIT_SEED = 42
 SPLIT_SALT = "split"
 TEST_FRACTION = 0.2
 # Changes whenever what a fitted set holds, or how it is computed, changes.
-FITTED_SET_FORMAT = 2
+FITTED_SET_FORMAT = 3
 
 
 @dataclass(frozen=True)
@@ -263,7 +263,13 @@ def fit_models(spark: SparkSession, clean: DataFrame, folder: str, params: Model
     split = train_test_split(feature_rows, params.test_fraction, params.split_seed)
     features = write_table(split, f"{folder}/features")
     scaling = scaling_stats(features)
-    train = features.where(F.col("split") == "train").cache()
+    train = features.where(F.col("split") == "train")
+    # Small written tables may come back as one file; the learners need the rows spread
+    # over the cores. Hashing the key keeps the layout, and so the bootstrap, repeatable.
+    cores = spark.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores, "listing_id")
+    train = train.cache()
     try:
         linear = fit_linear(standardize(train, scaling))
         tree = fit_tree(train, params)
