@@ -11,7 +11,7 @@ from pricelens.functions.draws import uniform_unit
 from pricelens.operators.evaluation import compare_models, regression_metrics
 from pricelens.operators.profiling import histogram, with_position
 from pricelens.plans.models import (
-    FEATURES, ModelParams, assemble_price_features, category_codes, encode_categories, fitted_models,
+    FEATURES, FittedModels, ModelParams, assemble_price_features, category_codes, encode_categories, fitted_models,
     scaling_stats, standardize, train_test_split,
 )
 from pricelens.plans.preparation import CLEAN_LISTINGS_SQL, MODEL_COLUMNS, clean_listings
@@ -215,13 +215,16 @@ def error_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("prediction") - F.col("label")).alias("bias"))
 
 
-def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's impurity importance per feature, ascending."""
-    models = fitted_models(spark, data_dir)
+def feature_importance(spark: SparkSession, models: FittedModels) -> DataFrame:
+    """The forest's impurity importance per feature (7 numbers held by the fitted model), ascending."""
     values = models.forest.featureImportances.toArray().tolist()
     rows = [(name, float(values[i]) if i < len(values) else 0.0) for i, name in enumerate(FEATURES)]
-    df = spark.createDataFrame(rows, "feature string, importance double")
-    return with_position(df, "importance", "feature")
+    return with_position(spark.createDataFrame(rows, "feature string, importance double"), "importance", "feature")
+
+
+def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's impurity importance per feature, ascending."""
+    return feature_importance(spark, fitted_models(spark, data_dir))
 
 
 def sample_predictions(predictions: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pricelens.operators.evaluation import compare_models
 from pricelens.operators.profiling import (
     category_box_outliers, category_box_stats, category_counts, category_mean_price,
-    category_median_price, correlation_matrix, histogram, missing_profile, with_position,
+    category_median_price, correlation_matrix, histogram, missing_profile,
 )
-from pricelens.plans.model_jobs import RESIDUAL_BINS, actual_vs_predicted, forest_residuals, sample_predictions
-from pricelens.plans.models import FEATURES, FittedModels, fitted_models
+from pricelens.plans.model_jobs import (
+    RESIDUAL_BINS, actual_vs_predicted, feature_importance, forest_residuals, sample_predictions,
+)
+from pricelens.plans.models import FittedModels, fitted_models
 from pricelens.plans.preparation import clean_listings
 from pricelens.plans.profile_jobs import (
     CORRELATED_COLUMNS, MISSING_CATEGORICAL, MISSING_NUMERIC, MISSING_SYNTHETIC, PRICE_BINS, RATING_BINS,
@@ -28,12 +30,6 @@ REPORT_TABLES = [
 ]
 
 
-def feature_importance(spark: SparkSession, models: FittedModels) -> DataFrame:
-    values = models.forest.featureImportances.toArray().tolist()
-    rows = [(name, float(values[i]) if i < len(values) else 0.0) for i, name in enumerate(FEATURES)]
-    return with_position(spark.createDataFrame(rows, "feature string, importance double"), "importance", "feature")
-
-
 def report_tables(raw: DataFrame, clean: DataFrame, models: FittedModels) -> dict[str, DataFrame]:
     """The 16 chart tables, each as its own job defines it."""
     spark = clean.sparkSession
