@@ -16,7 +16,7 @@ from pricelens.operators.cleaning import (
 )
 from pricelens.plans.preparation import (
     CLEAN_LISTINGS_SQL, PARSED_LISTINGS_SQL, PRICE_OUTLIER_BOUNDS_SQL, RATED_LISTINGS_SQL,
-    CATEGORY_COLUMNS, PRICE_COLUMNS, VALID_LISTINGS_SQL, clean_listings, identified_listings, load_inputs,
+    VALID_LISTINGS_SQL, clean_listings, identified_listings, load_inputs,
     rated_listings, trim_bounds,
 )
 from pricelens.plans.storage import save_output
@@ -138,13 +138,14 @@ TRIM_PRICE_OUTLIERS_SQL = f"SELECT listing_id, discounted_price FROM ({CLEAN_LIS
 
 
 def prepare_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the clean listings table, write it, and return it as written."""
-    return save_output(clean_listings(spark, data_dir), "clean_listings")
+    """The clean listings table as written below the shared folder (prepared if this version of
+    the input tables has not been prepared yet)."""
+    return clean_listings(spark, data_dir)
 
 
 def derived_price_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log list price and price-to-discount ratio of every clean listing."""
-    return clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS).select(
+    return clean_listings(spark, data_dir).select(
         "listing_id", "actual_price", "discount_percentage", "log_actual_price", "price_disc_ratio")
 
 
@@ -167,7 +168,7 @@ def distinct_categories(clean: DataFrame) -> DataFrame:
 
 def distinct_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean category labels, sorted by code point and numbered from 1."""
-    return distinct_categories(clean_listings(spark, data_dir, raw_columns=CATEGORY_COLUMNS))
+    return distinct_categories(clean_listings(spark, data_dir))
 
 
 DISTINCT_CATEGORIES_SQL = f"""
@@ -178,7 +179,7 @@ FROM (SELECT DISTINCT category_clean AS category FROM ({CLEAN_LISTINGS_SQL}) c)
 
 def clean_price_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean row count and the lowest and highest clean selling price."""
-    clean = clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS)
+    clean = clean_listings(spark, data_dir)
     return clean.agg(F.count(F.lit(1)).alias("clean_rows"), F.min("discounted_price").alias("min_price"),
                      F.max("discounted_price").alias("max_price"))
 
@@ -192,7 +193,7 @@ FROM ({CLEAN_LISTINGS_SQL}) c
 
 def capped_discounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings whose raw discount exceeded the 95% cap."""
-    clean = clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS)
+    clean = clean_listings(spark, data_dir)
     return (clean.withColumn("raw_discount", raw_discount("actual_price", "discounted_price"))
             .where(F.col("raw_discount") > 95)
             .select("listing_id", "actual_price", "discounted_price", "raw_discount", "discount_percentage"))
@@ -208,7 +209,7 @@ WHERE (actual_price - discounted_price) / actual_price * 100 > 95
 
 def formula_price_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean listings the discount formula alone prices back exactly."""
-    clean = clean_listings(spark, data_dir, raw_columns=PRICE_COLUMNS)
+    clean = clean_listings(spark, data_dir)
     err = F.abs(formula_price("actual_price", "discount_percentage") - F.col("discounted_price"))
     tol = F.lit(1e-6) * F.greatest(F.lit(1.0), F.col("discounted_price"))
     out = clean.agg(F.count(F.lit(1)).alias("clean_rows"),

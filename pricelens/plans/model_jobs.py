@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +12,8 @@ from pricelens.plans.models import (
     FEATURES, FittedModels, ModelParams, assemble_price_features, category_codes, encode_categories, fitted_models,
     scaling_stats, standardize, train_test_split,
 )
-from pricelens.plans.preparation import CLEAN_LISTINGS_SQL, MODEL_COLUMNS, clean_listings
-from pricelens.plans.storage import save_output, write_table
-from pricelens.session import work_path
+from pricelens.plans.preparation import CLEAN_LISTINGS_SQL, clean_listings
+from pricelens.plans.storage import save_output
 from pricelens.sources.tables import read_raw_listings
 
 RESIDUAL_BINS = 50
@@ -25,17 +22,14 @@ SAMPLE_SEED = 0
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows of the clean listings, written once so that the split's
-    several passes (count, histogram, boundary) read them instead of recomputing."""
-    clean = clean_listings(spark, data_dir, raw_columns=MODEL_COLUMNS)
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return write_table(assemble_price_features(clean, category_codes(clean)),
-                       work_path(spark, "tables", f"price_features-{tag}"))
+    """The feature rows of the written clean listings; the split's passes read the written table."""
+    clean = clean_listings(spark, data_dir)
+    return assemble_price_features(clean, category_codes(clean))
 
 
 def encode_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean listing's category code, fitted on all clean rows before the split."""
-    clean = clean_listings(spark, data_dir, raw_columns=MODEL_COLUMNS)
+    clean = clean_listings(spark, data_dir)
     return encode_categories(clean, category_codes(clean)).select("listing_id", "category_clean",
                                                                   "category_encoded")
 
@@ -50,7 +44,7 @@ SELECT c.listing_id, c.category_clean, codes.category_encoded FROM c JOIN codes
 
 def assemble_price_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the seven model features of every clean listing."""
-    clean = clean_listings(spark, data_dir, raw_columns=MODEL_COLUMNS)
+    clean = clean_listings(spark, data_dir)
     return assemble_price_features(clean, category_codes(clean))
 
 

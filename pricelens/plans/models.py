@@ -13,10 +13,7 @@ parameters, and reused by every job that needs it.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import math
-import os
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
@@ -29,9 +26,9 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.draws import uniform_unit
 from pricelens.operators.ordering import cut_by_uniform_draw
-from pricelens.plans.preparation import MODEL_COLUMNS, clean_listings
-from pricelens.plans.storage import write_table
-from pricelens.session import local_path, work_path
+from pricelens.plans.preparation import CLEAN_TABLE_FORMAT, clean_listings
+from pricelens.plans.storage import inputs_fingerprint, path_exists, touch, write_table
+from pricelens.session import work_path
 from pricelens.sources.tables import CATEGORY_RULES, CONDITION_RATINGS, LISTING_PRICES, table_path
 
 FEATURES = ["actual_price", "discount_percentage", "rating", "rating_count", "category_encoded",
@@ -216,41 +213,16 @@ def predict_all(features: DataFrame, scaling, linear, tree, forest) -> DataFrame
         .select("listing_id", "model", "split", "label", "prediction", *PREDICTION_EXTRAS)
 
 
-def _fingerprint(data_dir: str, params: ModelParams) -> str:
-    """Identify the inputs (paths, sizes, modification times) and parameters of a fit."""
-    parts = {"params": asdict(params), "format": FITTED_SET_FORMAT, "tables": {}}
-    for name in (LISTING_PRICES, CATEGORY_RULES, CONDITION_RATINGS):
-        path = table_path(data_dir, name)
-        local = local_path(path)
-        if local and os.path.exists(local):
-            if os.path.isdir(local):
-                stat = [(f, os.path.getsize(os.path.join(local, f)), os.path.getmtime(os.path.join(local, f)))
-                        for f in sorted(os.listdir(local))]
-            else:
-                stat = [os.path.getsize(local), os.path.getmtime(local)]
-            parts["tables"][name] = [path, stat]
-        else:
-            parts["tables"][name] = [path]
-    return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]
+def _fingerprint(spark: SparkSession, data_dir: str, params: ModelParams) -> str:
+    """Identify the input tables (by their files) and the parameters of a fit."""
+    paths = [table_path(data_dir, name) for name in (LISTING_PRICES, CATEGORY_RULES, CONDITION_RATINGS)]
+    return inputs_fingerprint(spark, paths, {"params": asdict(params), "format": FITTED_SET_FORMAT,
+                                             "clean": CLEAN_TABLE_FORMAT})
 
 
 _IN_PROCESS: dict[tuple[str, str], FittedModels] = {}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(jpath, True).close()
-
-
 def fit_models(spark: SparkSession, clean: DataFrame, folder: str, params: ModelParams) -> FittedModels:
     """Fit the three models on the training split of ``clean`` and save everything to ``folder``."""
     codes = category_codes(clean)
@@ -283,7 +255,7 @@ def fit_models(spark: SparkSession, clean: DataFrame, folder: str, params: Model
                           "feature string, mean double, sd double").write.mode("overwrite").parquet(
         f"{folder}/scaling")
     predictions = write_table(predict_all(features, scaling, linear, tree, forest), f"{folder}/predictions")
-    _touch(spark, f"{folder}/_COMPLETE")
+    touch(spark, f"{folder}/_COMPLETE")
     return FittedModels(linear, tree, forest, scaling, codes, predictions, features, params)
 
 
@@ -299,7 +271,7 @@ def load_models(spark: SparkSession, folder: str, params: ModelParams) -> Fitted
 
 
 def model_folder(spark: SparkSession, data_dir: str, params: ModelParams) -> str:
-    return work_path(spark, "models", _fingerprint(data_dir, params))
+    return work_path(spark, "models", _fingerprint(spark, data_dir, params))
 
 
 def fitted_models(spark: SparkSession, data_dir: str, params: ModelParams | None = None) -> FittedModels:
@@ -309,9 +281,9 @@ def fitted_models(spark: SparkSession, data_dir: str, params: ModelParams | None
     key = (folder, spark.sparkContext.applicationId)
     if key in _IN_PROCESS:
         return _IN_PROCESS[key]
-    if _exists(spark, f"{folder}/_COMPLETE"):
+    if path_exists(spark, f"{folder}/_COMPLETE"):
         models = load_models(spark, folder, params)
     else:
-        models = fit_models(spark, clean_listings(spark, data_dir, raw_columns=MODEL_COLUMNS), folder, params)
+        models = fit_models(spark, clean_listings(spark, data_dir), folder, params)
     _IN_PROCESS[key] = models
     return models

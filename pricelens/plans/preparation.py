@@ -34,8 +34,10 @@ from pricelens.operators.cleaning import (
 from pricelens.operators.identity import with_listing_id
 from pricelens.operators.ordering import percentile_rank_table
 from pricelens.operators.synthetic import SEED, with_synthetic_rating, with_synthetic_rating_count
+from pricelens.plans.storage import inputs_fingerprint, path_exists, touch
+from pricelens.session import work_path
 from pricelens.sources.tables import (
-    CATEGORY_RULES, CONDITION_RATINGS, SOURCE_KEY, read_raw_listings, read_table,
+    CATEGORY_RULES, CONDITION_RATINGS, LISTING_PRICES, SOURCE_KEY, read_raw_listings, read_table, table_path,
 )
 
 CLEAN_COLUMNS = [
@@ -143,10 +145,30 @@ def prepare_listings(inputs: ListingInputs, seed: int = SEED, raw_columns: list[
     return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns])
 
 
-def clean_listings(spark: SparkSession, data_dir: str, seed: int = SEED,
-                   raw_columns: list[str] | None = None) -> DataFrame:
-    """Read the tables of ``data_dir`` and prepare the clean listings."""
-    return prepare_listings(load_inputs(spark, data_dir), seed, raw_columns)
+# Changes whenever what the clean table holds, or how it is computed, changes.
+CLEAN_TABLE_FORMAT = 1
+
+
+def clean_table_folder(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
+    """Where the clean table of this version of the input tables lives below the shared folder."""
+    paths = [table_path(data_dir, name) for name in (LISTING_PRICES, CATEGORY_RULES, CONDITION_RATINGS)]
+    tag = inputs_fingerprint(spark, paths, {"seed": seed, "format": CLEAN_TABLE_FORMAT})
+    return work_path(spark, "clean", tag)
+
+
+def clean_listings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The clean listings table of ``data_dir``, which every profile and model reads.
+
+    It is prepared once per version of the input tables (identified by their
+    files), written below the shared folder, and read back by every later job.
+    Reading the written table also cuts the lineage, so a lost executor costs a
+    re-read, not a re-preparation.
+    """
+    folder = clean_table_folder(spark, data_dir, seed)
+    if not path_exists(spark, f"{folder}/_COMPLETE"):
+        prepare_listings(load_inputs(spark, data_dir), seed).write.mode("overwrite").parquet(f"{folder}/table")
+        touch(spark, f"{folder}/_COMPLETE")
+    return spark.read.parquet(f"{folder}/table")
 
 
 # ---------------------------------------------------------------------------

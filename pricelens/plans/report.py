@@ -77,10 +77,10 @@ def report_folder(spark: SparkSession) -> str:
 def listing_profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 16 report tables of the listings and model study; return what was written.
 
-    The clean listings are written once and every profile reads them back, so
-    the preparation runs once for all charts.
+    Every chart reads the written clean listings, so the preparation runs at
+    most once for all of them.
     """
     raw = read_table(spark, data_dir, LISTING_PRICES)
-    clean = write_table(clean_listings(spark, data_dir), work_path(spark, "tables", "report_clean_listings"))
+    clean = clean_listings(spark, data_dir)
     models = fitted_models(spark, data_dir)
     return write_report(report_tables(raw, clean, models), report_folder(spark))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.session import work_path
@@ -28,3 +31,40 @@ def table_location(spark: SparkSession, name: str) -> str:
 def save_output(df: DataFrame, name: str) -> DataFrame:
     """Write a job's output table ``name`` below the shared folder (replacing it) and read it back."""
     return write_table(df, table_location(df.sparkSession, name))
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (for example ``_COMPLETE``)."""
+    fs, jpath = _fs_path(spark, path)
+    fs.create(jpath, True).close()
+
+
+def table_signature(spark: SparkSession, path: str) -> list:
+    """(file, size, modification time) of every file of a table, through the Hadoop file system,
+    so it works on any storage the session can read."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return [path, None]
+    files = fs.listFiles(jpath, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return [path, sorted(out)]
+
+
+def inputs_fingerprint(spark: SparkSession, paths: list[str], settings: dict) -> str:
+    """A short hash identifying input tables (by their files) and the settings computed with them."""
+    parts = {"settings": settings, "tables": [table_signature(spark, p) for p in paths]}
+    return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]

@@ -9,7 +9,7 @@ from pricelens.operators.evaluation import compare_models
 from pricelens.plans.ingest_jobs import observation_store
 from pricelens.plans.listing_jobs import rejected_listings
 from pricelens.plans.models import fitted_models
-from pricelens.plans.preparation import load_inputs, prepare_listings
+from pricelens.plans.preparation import clean_listings, load_inputs
 from pricelens.plans.report import report_folder, report_tables, write_report
 from pricelens.plans.scoring import score_requests
 from pricelens.plans.storage import write_table
@@ -36,7 +36,7 @@ def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     steps.append(("merge", "observation_store", store.rows()))
 
     inputs = load_inputs(spark, data_dir)
-    clean = write_table(prepare_listings(inputs), f"{out}/clean_listings")
+    clean = clean_listings(spark, data_dir)
     steps.append(("clean", "clean_listings", clean))
     steps.append(("quarantine", "rejected_listings",
                   write_table(rejected_listings(inputs), f"{out}/rejected_listings")))

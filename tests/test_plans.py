@@ -72,7 +72,7 @@ def test_approximate_distinct_products_within_five_percent(spark, odd_dir):
 
 def test_approximate_category_median_within_rank_error(spark, odd_dir):
     approx = {r.category_clean: r for r in profile_jobs.approx_category_median_price_job(spark, odd_dir).collect()}
-    clean = listing_jobs.clean_listings(spark, odd_dir, raw_columns=listing_jobs.CATEGORY_COLUMNS)
+    clean = listing_jobs.clean_listings(spark, odd_dir)
     values: dict[str, list[float]] = {}
     for r in clean.select("category_clean", "discounted_price").collect():
         values.setdefault(r.category_clean, []).append(r.discounted_price)
