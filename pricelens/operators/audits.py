@@ -85,3 +85,21 @@ def late_observations(raw: DataFrame, max_lag_hours: float = 7 * 24.0) -> DataFr
     return (out.where(F.col("lag_hours") > F.lit(max_lag_hours))
             .select(*SOURCE_KEY, "id", "seen_at", "ingested_at", "lag_hours"))
 
+
+
+def merchant_price_dispersion(valid: DataFrame) -> DataFrame:
+    """Per product and UTC landing day: distinct source rows, shops, and the spread of selling prices.
+
+    ``valid`` holds valid observations with the source key, ``id``, ``ingested_at``,
+    ``prices_merchant`` and ``discounted_price``. Redelivered copies count once.
+    spread_pct = (max - min) / max * 100, NULL when the highest price is 0.
+    """
+    merchant = strip_text(null_if_na_token("prices_merchant"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / F.lit(86400)).cast("int"))
+    rows = valid.select(*SOURCE_KEY, "id", "ingested_at", "discounted_price", merchant.alias("_merchant")).distinct()
+    out = rows.groupBy("id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("observations"), F.countDistinct("_merchant").alias("merchants"),
+        F.min("discounted_price").alias("min_price"), F.max("discounted_price").alias("max_price"),
+        F.avg("discounted_price").alias("mean_price"))
+    spread = F.try_divide(F.col("max_price") - F.col("min_price"), F.col("max_price")) * F.lit(100.0)
+    return out.withColumn("spread_pct", spread)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from pricelens.functions.text import null_if_na_token, strip_text
-from pricelens.operators.audits import late_observations, product_price_span, repeated_rows, rule_coverage
+from pricelens.operators.audits import (
+    late_observations, merchant_price_dispersion, product_price_span, repeated_rows, rule_coverage,
+)
 from pricelens.operators.cleaning import filter_valid_prices, parse_prices, with_discount
 from pricelens.plans.preparation import (
     RATED_LISTINGS_SQL, _SQL_NA_TOKENS, load_inputs, sql_strip,
@@ -86,3 +88,28 @@ FROM p WHERE (epoch_us(ingested_at) - epoch_us(timezone('UTC', seen_at))) / 3.6e
 """
 
 
+
+
+def merchant_price_dispersion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and landing day, how far selling prices spread across shops."""
+    raw = read_table(spark, data_dir, LISTING_PRICES).select(
+        "source_file", "source_line", "id", "ingested_at", "prices_merchant", "prices_amount_max",
+        "prices_amount_min")
+    return merchant_price_dispersion(filter_valid_prices(with_discount(parse_prices(raw))))
+
+
+MERCHANT_PRICE_DISPERSION_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT source_file, source_line, id, ingested_at, discounted_price,
+         CASE WHEN prices_merchant IN ({_SQL_NA_TOKENS}) THEN NULL ELSE {sql_strip('prices_merchant')} END AS merchant
+  FROM ({RATED_LISTINGS_SQL}) r
+  WHERE actual_price IS NOT NULL AND discounted_price IS NOT NULL AND discount_percentage IS NOT NULL
+    AND discounted_price <= actual_price
+)
+SELECT id, CAST(timezone('UTC', ingested_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS observations,
+       CAST(count(DISTINCT merchant) AS BIGINT) AS merchants, min(discounted_price) AS min_price,
+       max(discounted_price) AS max_price, avg(discounted_price) AS mean_price,
+       CASE WHEN max(discounted_price) = 0 THEN NULL
+            ELSE (max(discounted_price) - min(discounted_price)) / max(discounted_price) * 100 END AS spread_pct
+FROM v GROUP BY 1, 2
+"""

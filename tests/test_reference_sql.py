@@ -52,6 +52,8 @@ CASES = [
     ("product_price_span", audit_jobs.product_price_span_job, audit_jobs.PRODUCT_PRICE_SPAN_SQL),
     ("category_rule_coverage", audit_jobs.category_rule_coverage_job, audit_jobs.CATEGORY_RULE_COVERAGE_SQL),
     ("repeated_listing_rows", audit_jobs.repeated_listing_rows_job, audit_jobs.REPEATED_LISTING_ROWS_SQL),
+    ("merchant_price_dispersion", audit_jobs.merchant_price_dispersion_job,
+     audit_jobs.MERCHANT_PRICE_DISPERSION_SQL),
     ("late_listing_observations", audit_jobs.late_listing_observations_job,
      audit_jobs.LATE_LISTING_OBSERVATIONS_SQL),
     ("validate_price_requests", scoring.validate_price_requests_job, scoring.VALIDATE_PRICE_REQUESTS_SQL),
@@ -66,7 +68,7 @@ CASES = [
 
 
 # The odd tables (nulls, repeated rows and keys) run through the jobs with the most edge handling.
-ODD_CASES = {"parse_listing_fields", "brand_price_summary", "price_percentile_rank", "prepare_listings", "rejected_listings",
+ODD_CASES = {"parse_listing_fields", "brand_price_summary", "merchant_price_dispersion", "price_percentile_rank", "prepare_listings", "rejected_listings",
              "category_box_stats", "price_histogram", "category_rule_coverage", "repeated_listing_rows",
              "late_listing_observations", "validate_price_requests", "request_rejection_summary",
              "product_price_span", "stream_clean_listings", "train_test_split"}
