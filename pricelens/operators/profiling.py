@@ -137,31 +137,43 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``, in long form (col_a, col_b, corr).
 
     Each pair uses the rows where both values are present; a constant column
-    has NULL correlations. One aggregation computes all pairs.
+    has NULL correlations. Two passes: the first takes each column's mean (a
+    handful of numbers), the second sums products of the centered values for
+    all pairs in one aggregation. Centering keeps the sums free of
+    cancellation, and plain sums are far cheaper per row than running moments.
     """
+    means_row = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    means = {c: (means_row[c] if means_row[c] is not None else 0.0) for c in cols}
+    centered = {c: F.col(c) - F.lit(float(means[c])) for c in cols}
     aggs = []
     for i, a in enumerate(cols):
-        for b in cols[i:]:
+        for j in range(i, len(cols)):
+            b = cols[j]
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            aggs += [F.covar_samp(xa, xb).alias(f"cov__{i}__{cols.index(b)}"),
-                     F.stddev_samp(xa).alias(f"sda__{i}__{cols.index(b)}"),
-                     F.stddev_samp(xb).alias(f"sdb__{i}__{cols.index(b)}")]
-    row = df.agg(*aggs)
+            x, y = F.when(both, centered[a]), F.when(both, centered[b])
+            aggs += [F.count(x).alias(f"n_{i}_{j}"), F.sum(x).alias(f"sx_{i}_{j}"), F.sum(y).alias(f"sy_{i}_{j}"),
+                     F.sum(x * y).alias(f"sxy_{i}_{j}"), F.sum(x * x).alias(f"sxx_{i}_{j}"),
+                     F.sum(y * y).alias(f"syy_{i}_{j}"),
+                     (F.max(x) > F.min(x)).alias(f"vx_{i}_{j}"), (F.max(y) > F.min(y)).alias(f"vy_{i}_{j}")]
+    sums = df.agg(*aggs)
     cells = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo_i, hi_j = min(i, j), max(i, j)
-            cov, sda, sdb = (F.col(f"cov__{lo_i}__{hi_j}"), F.col(f"sda__{lo_i}__{hi_j}"),
-                             F.col(f"sdb__{lo_i}__{hi_j}"))
+            lo, hi = min(i, j), max(i, j)
+            n = F.col(f"n_{lo}_{hi}").cast("double")
+            sx, sy = F.col(f"sx_{lo}_{hi}"), F.col(f"sy_{lo}_{hi}")
+            cxy = F.col(f"sxy_{lo}_{hi}") - sx * sy / n
+            cxx = F.col(f"sxx_{lo}_{hi}") - sx * sx / n
+            cyy = F.col(f"syy_{lo}_{hi}") - sy * sy / n
+            # Both sides must vary (max above min), else the correlation is undefined.
+            defined = F.col(f"vx_{lo}_{hi}") & F.col(f"vy_{lo}_{hi}") & (cxx > 0) & (cyy > 0)
             if i == j:
-                corr = F.when(sda > 0, F.lit(1.0))
+                corr = F.when(defined, F.lit(1.0))
             else:
-                # Rounding can push |corr| a hair above 1; clip, but keep NULL for constants.
-                ratio = F.try_divide(cov, sda * sdb)
-                corr = F.when((sda > 0) & (sdb > 0), F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
+                ratio = cxy / F.sqrt(cxx * cyy)
+                corr = F.when(defined, F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-    return row.select(F.inline(F.array(*cells)))
+    return sums.select(F.inline(F.array(*cells)))
 
 
 def missing_profile(raw: DataFrame, numeric: list[str], categorical: list[str],
