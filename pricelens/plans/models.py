@@ -14,6 +14,7 @@ parameters, and reused by every job that needs it.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.draws import uniform_unit
 from pricelens.operators.ordering import cut_by_uniform_draw
 from pricelens.plans.preparation import CLEAN_TABLE_FORMAT, clean_listings
-from pricelens.plans.storage import inputs_fingerprint, path_exists, touch, write_table
+from pricelens.plans.storage import inputs_fingerprint, path_exists, publish, touch, write_table
 from pricelens.session import work_path
 from pricelens.sources.tables import CATEGORY_RULES, CONDITION_RATINGS, LISTING_PRICES, table_path
 
@@ -284,6 +285,16 @@ def fitted_models(spark: SparkSession, data_dir: str, params: ModelParams | None
     if path_exists(spark, f"{folder}/_COMPLETE"):
         models = load_models(spark, folder, params)
     else:
-        models = fit_models(spark, clean_listings(spark, data_dir), folder, params)
+        # Fit into a private folder and publish it whole; when a concurrent fit of the same
+        # inputs publishes first, its set is read instead.
+        staging = f"{folder}.staging-{uuid.uuid4().hex[:12]}"
+        fitted = fit_models(spark, clean_listings(spark, data_dir), staging, params)
+        if publish(spark, staging, folder):
+            models = FittedModels(fitted.linear, fitted.tree, fitted.forest, fitted.scaling,
+                                  spark.read.parquet(f"{folder}/categories"),
+                                  spark.read.parquet(f"{folder}/predictions"),
+                                  spark.read.parquet(f"{folder}/features"), params)
+        else:
+            models = load_models(spark, folder, params)
     _IN_PROCESS[key] = models
     return models

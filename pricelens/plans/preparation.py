@@ -19,6 +19,7 @@ projections of the raw table, so they do not wait for the copy numbering.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from pricelens.operators.cleaning import (
 from pricelens.operators.identity import with_listing_id
 from pricelens.operators.ordering import percentile_rank_table
 from pricelens.operators.synthetic import SEED, with_synthetic_rating, with_synthetic_rating_count
-from pricelens.plans.storage import inputs_fingerprint, path_exists, touch
+from pricelens.plans.storage import inputs_fingerprint, path_exists, publish, touch
 from pricelens.session import work_path
 from pricelens.sources.tables import (
     CATEGORY_RULES, CONDITION_RATINGS, LISTING_PRICES, SOURCE_KEY, read_raw_listings, read_table, table_path,
@@ -166,8 +167,10 @@ def clean_listings(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     """
     folder = clean_table_folder(spark, data_dir, seed)
     if not path_exists(spark, f"{folder}/_COMPLETE"):
-        prepare_listings(load_inputs(spark, data_dir), seed).write.mode("overwrite").parquet(f"{folder}/table")
-        touch(spark, f"{folder}/_COMPLETE")
+        staging = f"{folder}.staging-{uuid.uuid4().hex[:12]}"
+        prepare_listings(load_inputs(spark, data_dir), seed).write.parquet(f"{staging}/table")
+        touch(spark, f"{staging}/_COMPLETE")
+        publish(spark, staging, folder)
     return spark.read.parquet(f"{folder}/table")
 
 

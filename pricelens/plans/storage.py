@@ -68,3 +68,21 @@ def inputs_fingerprint(spark: SparkSession, paths: list[str], settings: dict) ->
     """A short hash identifying input tables (by their files) and the settings computed with them."""
     parts = {"settings": settings, "tables": [table_signature(spark, p) for p in paths]}
     return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]
+
+
+def publish(spark: SparkSession, staging: str, final: str) -> bool:
+    """Move a fully written folder into place under its final name.
+
+    Writers build a result under a private staging name and publish it in one
+    rename, so readers never see half of it and concurrent writers of the same
+    result do not mix their files. Returns False when another writer published
+    first; the caller then reads that result.
+    """
+    fs, src = _fs_path(spark, staging)
+    _, dst = _fs_path(spark, final)
+    if fs.exists(dst):
+        return False
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    return bool(fs.rename(src, dst))
