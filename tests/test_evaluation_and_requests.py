@@ -25,6 +25,7 @@ def test_r2_on_constant_labels(spark):
 
 
 def test_validation_order_and_parsing(spark):
+    # Made-up requests for the test, several with deliberately malformed inputs.
     rows = [
         (1, "3", "200", "90", "4.5", "10"),      # valid
         (2, "3", "200", "91", "4.5", "10"),      # discount above 90

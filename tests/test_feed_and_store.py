@@ -20,6 +20,7 @@ def _record(i: int, name: str = "Plain name", cats: str = "Laptops", extra: str
 
 
 def _files():
+    # Made-up export files for the test, with deliberately malformed records.
     a = [
         HEADER_LINE,
         _record(1),
