@@ -22,12 +22,6 @@ CUM_BEFORE = "cum_before"
 GROUP_TOTAL = "group_total"
 
 
-def _buckets(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return int(buckets)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def cumulative_counts(df: DataFrame, value_col: str, group_cols: list[str] | tuple[str, ...] = (),
                       buckets: int | None = None) -> DataFrame:
     """Per distinct (group, value): weight (rows), cum_before (rows with a smaller value
@@ -35,9 +29,11 @@ def cumulative_counts(df: DataFrame, value_col: str, group_cols: list[str] | tup
     groups = list(group_cols)
     values = (df.where(F.col(value_col).isNotNull())
               .groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias(WEIGHT)))
-    ranged = (values.repartitionByRange(_buckets(df, buckets), *[F.col(g) for g in groups],
-                                        F.col(value_col))
-              .withColumn(BUCKET, F.spark_partition_id()))
+    keys = [F.col(g) for g in groups] + [F.col(value_col)]
+    # Without an explicit count, adaptive execution merges neighbouring ranges of a
+    # small input; merged ranges stay in key order, so partition ids still order buckets.
+    ranged = (values.repartitionByRange(int(buckets), *keys) if buckets else values.repartitionByRange(*keys))
+    ranged = ranged.withColumn(BUCKET, F.spark_partition_id())
     in_bucket = Window.partitionBy(BUCKET, *groups)
     ordered = in_bucket.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (ranged
