@@ -53,9 +53,6 @@ class ModelParams:
     forest_min_leaf: int = 2
     forest_features: str = "5"
     max_bins: int = 32
-    # Split statistics per training pass. Deep trees have many small nodes whose
-    # statistics are dense arrays; smaller groups waste less and ran faster.
-    split_memory_mb: int = 128
     seed: int = 42
     test_fraction: float = TEST_FRACTION
     split_seed: int = SPLIT_SEED
@@ -173,12 +170,37 @@ def fit_linear(train: DataFrame) -> LinearRegressionModel:
                             elasticNetParam=0.0, standardization=False, fitIntercept=True).fit(data)
 
 
+# Upper bound of the split statistics a training task gathers per pass. Deep trees have
+# many small nodes whose statistics are dense arrays; smaller groups waste less.
+MAX_SPLIT_MEMORY_MB = 128
+
+
+def split_memory_mb(spark: SparkSession) -> int:
+    """Split-statistics memory per task that fits the executors' heaps.
+
+    Every concurrently running task holds its own statistics, so the budget is
+    a quarter of one core's share of the heap, capped at ``MAX_SPLIT_MEMORY_MB``.
+    The node grouping it sets does not change the trees, only how many nodes
+    each pass over the data handles.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2 ** 20
+        cores = max(1, sc.defaultParallelism)
+    else:
+        heap_mb = sc._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(
+            sc.getConf().get("spark.executor.memory", "1g"))
+        cores = max(1, int(sc.getConf().get("spark.executor.cores", "1")))
+    return int(max(8, min(MAX_SPLIT_MEMORY_MB, heap_mb / (4 * cores))))
+
+
 def fit_tree(train: DataFrame, params: ModelParams) -> DecisionTreeRegressionModel:
     """A squared-error regression tree on the unscaled features."""
     data = _vector(train, FEATURES)
     return DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=params.tree_depth,
                                  minInstancesPerNode=params.tree_min_leaf, maxBins=params.max_bins,
-                                 seed=params.seed, impurity="variance").fit(data)
+                                 seed=params.seed, impurity="variance",
+                                 maxMemoryInMB=split_memory_mb(train.sparkSession)).fit(data)
 
 
 def fit_forest(train: DataFrame, params: ModelParams) -> RandomForestRegressionModel:
@@ -189,7 +211,7 @@ def fit_forest(train: DataFrame, params: ModelParams) -> RandomForestRegressionM
                                  featureSubsetStrategy=params.forest_features, maxBins=params.max_bins,
                                  bootstrap=True, subsamplingRate=1.0, seed=params.seed, impurity="variance",
                                  cacheNodeIds=True, checkpointInterval=10,
-                                 maxMemoryInMB=params.split_memory_mb).fit(data)
+                                 maxMemoryInMB=split_memory_mb(train.sparkSession)).fit(data)
 
 
 PREDICTION_EXTRAS = ["rating", "rating_count", "category_encoded"]
