@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm import blocks
-from pricelens.llm.words import ngram_hashes, texts, word_hashes
+from pricelens.llm.words import COARSE, ngram_hashes, texts, word_hashes
 
 LAST = np.iinfo(np.int64).max
 
@@ -52,7 +52,7 @@ def _in_order(docs: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def _windows(words: list[bytes], window: int) -> np.ndarray:
-    return ngram_hashes(word_hashes(words), window) if len(words) >= window else np.empty(0, np.uint64)
+    return ngram_hashes(word_hashes(words), window) & COARSE if len(words) >= window else np.empty(0, np.uint64)
 
 
 def _first_blocks(shard: pa.Table) -> pa.Table:

@@ -12,6 +12,8 @@ import xxhash
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
+#: The first 48 bits of a hash: enough, and shorter to send, where a rare false match only costs a second look.
+COARSE = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def texts(column: pa.Array | pa.ChunkedArray) -> list[bytes | None]:
