@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricelens.llm import blocks
 from pricelens.llm.components import connected_components
 from pricelens.llm.storage import stored
-from pricelens.llm.words import shingles, texts
+from pricelens.llm.words import COARSE, shingles, texts
 
 CHUNK = 1000
 
@@ -55,14 +55,14 @@ def _rare_first(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """
     n_blocks, n_shards = blocks.sizes(docs)
     docs = blocks.with_hash_block(docs, n_blocks)
-    packed = blocks.packed_ngrams(docs, lambda _, text: (np.unique(shingles(text.lower().split(), shingle_words)), 1), n_shards)
+    packed = blocks.packed_ngrams(docs, lambda _, text: (_set_of(text, shingle_words), 1), n_shards)
     recurring = packed.groupBy("shard").applyInArrow(_recurring, "block int, keys binary, counts binary")
 
     def order(found: pa.Table, known: pa.Table) -> pa.Table:
         keys, counts = _merged(known)
         rows = []
         for doc_id, text in zip(found["doc_id"].to_pylist(), texts(found["text"])):
-            own = np.unique(shingles((text or b"").lower().split(), shingle_words))
+            own = _set_of(text or b"", shingle_words)
             at, there = blocks.lookup(keys, own)
             if len(own) and there.sum() >= least_overlap(len(own), percent):
                 places = np.sort((counts[at[there]].astype(np.uint64) << np.uint64(48)) | (own[there] >> np.uint64(16))).astype(np.int64)
@@ -77,6 +77,10 @@ def _rare_first(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             .applyInArrow(order, "doc_id long, n_shingles long, digest binary, shingles array<long>"))
 
 
+def _set_of(text: bytes, shingle_words: int) -> np.ndarray:
+    return np.unique(shingles(text.lower().split(), shingle_words) & COARSE)
+
+
 def _recurring(shard: pa.Table) -> pa.Table:
     """For each block, those of its shingles that more than one document has, and in how many."""
     own = [(b, blocks.unpack_keys(k), blocks.from_planes(c, np.int64)) for b, k, c in zip(

@@ -8,6 +8,7 @@ compiled from short phrases of the passages runs over every document and locates
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -134,8 +135,10 @@ def _without_repeats(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         rows = []
         for doc_id, place, text in zip(block.ids, block.places, block.texts):
             words = (text or b"").split()
-            gone = phrases.covered(words, place)
-            rows.append((doc_id, len(words), int(gone.sum()), b" ".join(w for w, g in zip(words, gone.tolist()) if not g)))
+            joined = b" ".join(words)
+            gone = phrases.covered(words, joined, place)
+            kept = b" ".join(compress(words, (~gone).tolist())) if gone.any() else joined
+            rows.append((doc_id, len(words), int(gone.sum()), kept))
         columns = list(zip(*rows)) or [[]] * 4
         return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "n_words": pa.array(columns[1], pa.int64()),
                          "n_removed": pa.array(columns[2], pa.int64()),
@@ -184,13 +187,16 @@ class Phrases:
             self.automaton.add_word(f" {phrase.decode('latin-1')} ", list(sides.items()))
         self.automaton.make_automaton()
 
-    def covered(self, words: list[bytes], place: int) -> np.ndarray:
-        """Which words belong to a window that a passage from before ``place`` has."""
+    def covered(self, words: list[bytes], joined: bytes, place: int) -> np.ndarray:
+        """Which words of a text, given also as joined by spaces, belong to a window that a passage from before ``place`` has."""
         gone = np.zeros(len(words), bool)
         if len(words) < self.window or not self.contexts:
             return gone
-        found = list(self.automaton.iter(f" {b' '.join(words).decode('latin-1')} "))
-        last = np.searchsorted(np.cumsum([len(w) + 1 for w in words]), [end for end, _ in found])
+        found = list(self.automaton.iter(f" {joined.decode('latin-1')} "))
+        if not found:
+            return gone
+        spaces = np.flatnonzero(np.frombuffer(joined + b" ", np.uint8) == 32) + 1
+        last = np.searchsorted(spaces, [end for end, _ in found])
         for end, (_, contexts) in zip((last + 1).tolist(), found):
             start = end - self.words
             for (before, after), origin in contexts:
