@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 from pricelens.llm import blocks
 from pricelens.llm.blocks import lookup, pack_keys, planes
 from pricelens.llm.storage import stored
-from pricelens.llm.words import ngram_hashes, texts, word_hashes
+from pricelens.llm.words import COARSE, ngram_hashes, texts, word_hashes
 
 END = word_hashes([b"\n"])
-ONE = np.uint64(1)
+ONE, KIND, EXACT = np.uint64(1), np.uint64(63), np.uint64(0xFFFFFFFFFFFFFF00)
 DISCOUNTED = 5
 FACTS = "block int, kind string, keys binary, counts binary, owned binary, tally array<long>"
 
 
 def ngrams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the tokens and of the pairs; the lowest bit tells which."""
-    return ngram_hashes(tokens, 1) & ~ONE, ngram_hashes(tokens, 2) | ONE
+    """Keys of the tokens and of the pairs; the highest bit tells which. Pairs, of which there are many, have shorter ones."""
+    return ngram_hashes(tokens, 1) >> ONE & EXACT, (ngram_hashes(tokens, 2) >> ONE | ONE << KIND) & COARSE
 
 
 def tokens(text: bytes | None) -> np.ndarray:
@@ -116,7 +116,7 @@ def _merge(shard: pa.Table) -> pa.Table:
     own = [(b, blocks.unpack_keys(k), blocks.from_planes(c, np.int64)) for b, k, c in zip(
         shard["block"].to_pylist(), shard["keys"].to_pylist(), shard["counts"].to_pylist())]
     keys, counts = blocks.totals(np.concatenate([k for _, k, _ in own]), np.concatenate([c for *_, c in own]))
-    pair = (keys & ONE).astype(bool)
+    pair = (keys >> KIND).astype(bool)
     having = [np.bincount(np.minimum(counts[kind], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2] for kind in (~pair, pair)]
     tally = [int(counts[~pair].sum()), int((counts[~pair] > 0).sum()), *having[0].tolist(), *having[1].tolist()]
     free = pair.copy()
@@ -172,8 +172,9 @@ def _seen_after(discounts: Discounts, shards: int) -> Callable[[pa.Table, pa.Tab
             before = words[where]
             given = discounts.pair(counts, facts.get(before))
             taken = discounts.word(facts.get(words[where + 1]).astype(np.int64))
-            keys, place = np.unique(np.concatenate([words, before]), return_inverse=True)
-            place = place[len(words):]
+            # Only words seen twice or more can begin a pair that was.
+            keys = facts.keys[(facts.values > 1) & (facts.keys >> KIND == 0)]
+            place = np.searchsorted(keys, before)
             sums = [np.bincount(place, v, len(keys)) for v in (given, taken)]
             rows = [(i, docs["block"][0].as_py(), pack_keys(keys[part]), planes(sums[0][part]), planes(sums[1][part]))
                     for i, part in blocks.by_shard(keys, shards)]
@@ -195,7 +196,7 @@ def _weights(shard: pa.Table) -> pa.Table:
         at = np.searchsorted(keys, wanted)
         at = at[given[at] > 0]
         if len(at):
-            rows.append((block, "backoff", pack_keys(keys[at]), planes(weights[at]), None))
+            rows.append((block, "backoff", pack_keys(keys[at]), planes(weights[at].astype(np.float32)), None))
     return _table(rows, block=pa.int32(), kind=pa.string(), keys=pa.binary(), counts=pa.binary(), owned=pa.binary())
 
 
@@ -210,7 +211,7 @@ def _score(discounts: Discounts) -> Callable[[pa.Table, pa.Table], pa.Table]:
         single = discounts.word(counts)
         # A pair that was seen has its own probability; others back off to the word's.
         seen = np.where(inside, facts.get(pairs), 0).astype(np.int64)
-        backed = single[1:] * np.where(inside, _Facts(known, "backoff", np.float64).get(words[:-1], 1.0), 1.0)
+        backed = single[1:] * np.where(inside, _Facts(known, "backoff", np.float32).get(words[:-1], 1.0), 1.0)
         likely = np.concatenate([single[:1], np.where(seen > 0, discounts.pair(seen, counts[:-1]), backed)])
         base = np.log10((counts + 1) / (discounts.total + discounts.distinct + 1))
         add = lambda values: np.add.reduceat(values, starts)
