@@ -3,7 +3,7 @@
 Ranks, exact quantiles and percentile ranks need to know, for every value,
 how many values are smaller. A window ordered over the whole table would run
 in a single task. Here the distinct values (with their counts) are cut into
-ordered buckets by a range repartition; a window partitioned by bucket gives
+ordered buckets at fixed split points; a window partitioned by bucket gives
 the running count inside each bucket, and a tiny table of bucket totals gives
 each bucket's offset. Every task then handles about 1/B of the distinct
 values, and a hot value is one row after the first aggregation.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,18 @@ CUM_BEFORE = "cum_before"
 GROUP_TOTAL = "group_total"
 
 
+def in_ranges(values: DataFrame, value_col: str, buckets: int) -> DataFrame:
+    """Add the number of the value range that each row falls in.
+
+    The ranges are cut once, at approximate quantiles, and are then fixed: a row gets the same
+    number wherever and however often the plan computes it.
+    """
+    shares = [i / buckets for i in range(1, max(2, buckets))]
+    cuts = values.agg(F.percentile_approx(F.col(value_col).cast("double"), shares, 10 * max(100, buckets))).first()[0]
+    cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts or [0.0])), math.inf], inputCol="_value", outputCol=BUCKET)
+    return cutter.transform(values.withColumn("_value", F.col(value_col).cast("double"))).drop("_value")
+
+
 def cumulative_counts(df: DataFrame, value_col: str, group_cols: list[str] | tuple[str, ...] = (),
                       buckets: int | None = None) -> DataFrame:
     """Per distinct (group, value): weight (rows), cum_before (rows with a smaller value
@@ -29,11 +42,7 @@ def cumulative_counts(df: DataFrame, value_col: str, group_cols: list[str] | tup
     groups = list(group_cols)
     values = (df.where(F.col(value_col).isNotNull())
               .groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias(WEIGHT)))
-    keys = [F.col(g) for g in groups] + [F.col(value_col)]
-    # Without an explicit count, adaptive execution merges neighbouring ranges of a
-    # small input; merged ranges stay in key order, so partition ids still order buckets.
-    ranged = (values.repartitionByRange(int(buckets), *keys) if buckets else values.repartitionByRange(*keys))
-    ranged = ranged.withColumn(BUCKET, F.spark_partition_id())
+    ranged = in_ranges(values, value_col, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     in_bucket = Window.partitionBy(BUCKET, *groups)
     ordered = in_bucket.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (ranged
@@ -165,7 +174,3 @@ def cut_by_uniform_draw(df: DataFrame, draw_col: str, key_col: str, k_expr: Colu
     row = (inside.withColumn("_rn", F.row_number().over(rank))
            .where(F.col("_rn") == F.lit(remaining)).first())
     return float(row[draw_col]), str(row[key_col])
-
-
-def ceil_fraction(n: int, fraction: float) -> int:
-    return int(math.ceil(n * fraction - 1e-12)) if n > 0 else 0

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators.ordering import (
@@ -64,3 +65,18 @@ def test_cut_by_uniform_draw_matches_sorting(spark):
         cut = cut_by_uniform_draw(df, "d", "k", k, resolution=64)
         assert cut == (rows[k - 1][0], rows[k - 1][1])
     assert cut_by_uniform_draw(df, "d", "k", 0) is None
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_quantiles_do_not_depend_on_reused_shuffles(spark, reuse):
+    df = spark.range(150_000).select((F.col("id") % 3).alias("g"), (F.xxhash64("id") / 1e12).alias("x"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        one = exact_quantiles(df, "x", [0.01, 0.5]).first()
+        grouped = {r.g: r.q0 for r in exact_quantiles(df, "x", [0.5], ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert np.allclose([one.q0, one.q1], df.select(F.percentile("x", F.array(F.lit(0.01), F.lit(0.5)))).first()[0])
+    want = {r.g: r.m for r in df.groupBy("g").agg(F.percentile("x", F.lit(0.5)).alias("m")).collect()}
+    assert all(np.isclose(grouped[g], m) for g, m in want.items())
