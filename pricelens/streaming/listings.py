@@ -1,19 +1,18 @@
 """Streaming jobs over listing observations as their files land.
 
 * ``clean_listings_stream``: valid observations, once per source row, appended
-  to a Parquet table; the checkpoint makes restarts resume exactly once.
+  to a Parquet table.
 * ``category_daily_prices_stream``: per category and landing day, counts and
   price statistics kept up to date as files land.
 
-Repeated source rows are identical in every column, ``ingested_at`` included,
-so deduplicating on (source_file, source_line, ingested_at) with a watermark on
-``ingested_at`` drops every repeat while letting the state for old landing
-times expire.
+Rows may land in any order and more than once: each micro-batch is compared with
+what is already written, so nothing depends on how late a row is.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +23,21 @@ from pricelens.operators.cleaning import filter_valid_prices, parse_listing_fiel
 from pricelens.session import work_path
 from pricelens.plans.preparation import RATED_LISTINGS_SQL
 from pricelens.sources.tables import CATEGORY_RULES, LISTING_PRICES, SOURCE_KEY, read_table, table_path
+from pricelens.streaming.sinks import append_new, written
 from pricelens.streaming.sources import table_stream
 
-CLEAN_STREAM_COLUMNS = ["source_file", "source_line", "id", "ingested_at", "actual_price", "discounted_price",
-                        "discount_percentage", "category_clean"]
-DEDUP_WATERMARK = "1 day"
+CLEAN_STREAM_SCHEMA = ("source_file string, source_line long, id string, ingested_at timestamp, actual_price double, "
+                       "discounted_price double, discount_percentage double, category_clean string")
+CLEAN_STREAM_COLUMNS = [c.split()[0] for c in CLEAN_STREAM_SCHEMA.split(", ")]
+DAILY_SCHEMA = ("category_clean string, day date, observations long, mean_price double, min_price double, "
+                "max_price double, mean_discount double")
+FILE_BUCKETS = 64
 
 
-def clean_observations(observations: DataFrame, rules: list[KeywordRule],
-                       watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Valid, categorized observations, one per source row (works on streams and tables)."""
-    picked = observations.select(*SOURCE_KEY, "id", "ingested_at", "prices_amount_max", "prices_amount_min",
-                                 "categories")
-    if observations.isStreaming:
-        picked = picked.withWatermark("ingested_at", watermark)
-    unique = picked.dropDuplicates([*SOURCE_KEY, "ingested_at"])
+def clean_observations(observations: DataFrame, rules: list[KeywordRule]) -> DataFrame:
+    """Valid, categorized observations, one per source row."""
+    unique = observations.select(*SOURCE_KEY, "id", "ingested_at", "prices_amount_max", "prices_amount_min",
+                                 "categories").dropDuplicates(SOURCE_KEY)
     parsed = with_discount(parse_listing_fields(unique))
     labeled = parsed.withColumn("category_clean", keyword_category("categories_raw", rules))
     return filter_valid_prices(labeled).select(*CLEAN_STREAM_COLUMNS)
@@ -51,9 +50,18 @@ def stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
 
 def start_clean_listings(spark: SparkSession, source: DataFrame, rules: list[KeywordRule], sink: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the clean observations of a stream to the Parquet table ``sink``."""
-    writer = (clean_observations(source, rules).writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+    """Append the clean observations of a stream to the Parquet table ``sink``, each source row once."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("source_file"), F.lit(FILE_BUCKETS)).cast("int")
+        append_new(clean_observations(batch, rules).withColumn("file_bucket", bucket), sink, SOURCE_KEY, "file_bucket")
+
+    return run_batches(source, publish, checkpoint, available_now)
+
+
+def run_batches(source: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool) -> StreamingQuery:
+    writer = source.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -69,7 +77,7 @@ def stream_clean_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_stream(spark, table_path(data_dir, LISTING_PRICES))
     query = start_clean_listings(spark, source, rules, f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/table").select(*CLEAN_STREAM_COLUMNS)
+    return written(spark, f"{folder}/table", CLEAN_STREAM_SCHEMA)
 
 
 def utc_day(ts: str) -> F.Column:
@@ -87,21 +95,30 @@ def daily_prices(clean: DataFrame) -> DataFrame:
 
 def start_category_daily_prices(spark: SparkSession, source: DataFrame, rules: list[KeywordRule], table: str,
                                 checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the daily figures table up to date.
+    """Keep the daily figures up to date in the folder ``table``.
 
-    The aggregate is small (categories x days), so each micro-batch rewrites
-    the complete table; rewriting the same batch again after a restart gives
-    the same table, and the checkpointed state never counts a row twice.
+    The clean observations are kept by landing day. Each micro-batch adds its new ones, computes the
+    days it touches afresh and appends their figures, marked with its number; ``daily_figures``
+    reads the latest of each day.
     """
-    figures = daily_prices(clean_observations(source, rules))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        clean = clean_observations(batch, rules).withColumn("day", utc_day("ingested_at"))
+        days = append_new(clean, f"{table}/observations", SOURCE_KEY, "day")
+        if days:
+            kept = batch.sparkSession.read.schema(clean.schema).parquet(f"{table}/observations")
+            (daily_prices(kept.where(kept["day"].isin(days))).withColumn("batch", F.lit(batch_id).cast("long"))
+             .write.mode("append").parquet(f"{table}/figures"))
 
-    writer = (figures.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_batches(source, publish, checkpoint, available_now)
+
+
+def daily_figures(spark: SparkSession, table: str) -> DataFrame:
+    """The latest figures per category and day that ``start_category_daily_prices`` has written to ``table``."""
+    figures = written(spark, f"{table}/figures", f"{DAILY_SCHEMA}, batch long")
+    values = [c for c in figures.columns if c not in ("category_clean", "day", "batch")]
+    return (figures.groupBy("category_clean", "day").agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+            .select("category_clean", "day", "latest.*"))
 
 
 def stream_category_daily_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +128,7 @@ def stream_category_daily_prices_job(spark: SparkSession, data_dir: str) -> Data
     source = table_stream(spark, table_path(data_dir, LISTING_PRICES))
     query = start_category_daily_prices(spark, source, rules, f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/table").select(
-        "category_clean", "day", "observations", "mean_price", "min_price", "max_price", "mean_discount")
+    return daily_figures(spark, f"{folder}/table")
 
 
 STREAM_CLEAN_LISTINGS_SQL = f"""

@@ -3,33 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens.operators.requests import validate_requests
 from pricelens.plans.models import FittedModels, fitted_models
 from pricelens.plans.scoring import SCORED_COLUMNS, score_requests
 from pricelens.sources.tables import PRICE_REQUESTS, table_path
-from pricelens.streaming.listings import stream_folder
+from pricelens.streaming.listings import run_batches, stream_folder
+from pricelens.streaming.sinks import append_new
 from pricelens.streaming.sources import table_stream
 
-REQUEST_WATERMARK = "1 day"
-
-
-def unique_requests(requests: DataFrame, watermark: str = REQUEST_WATERMARK) -> DataFrame:
-    """One row per request: a resubmission repeats the whole row, submitted_at included."""
-    if requests.isStreaming:
-        requests = requests.withWatermark("submitted_at", watermark)
-    return requests.dropDuplicates(["request_id", "submitted_at"])
+REQUEST_BUCKETS = 64
 
 
 def start_request_scoring(spark: SparkSession, source: DataFrame, models: FittedModels, sink: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the scored requests of a stream to the Parquet table ``sink``."""
-    scored = score_requests(validate_requests(unique_requests(source)), models).select(*SCORED_COLUMNS)
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Append the scored requests of a stream to the Parquet table ``sink``, each request once."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod("request_id", F.lit(REQUEST_BUCKETS)).cast("int")
+        scored = score_requests(validate_requests(batch.dropDuplicates(["request_id"])), models).select(*SCORED_COLUMNS)
+        append_new(scored.withColumn("bucket", bucket), sink, ["request_id"], "bucket")
+
+    return run_batches(source, publish, checkpoint, available_now)
 
 
 def stream_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:

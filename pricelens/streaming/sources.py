@@ -13,7 +13,8 @@ def table_stream(spark: SparkSession, table_path: str, max_files_per_trigger: in
     """A streaming read of a Parquet table: a folder of files, or a single file.
 
     The schema is taken from the table as it is now; new files that land in
-    the folder are picked up by later micro-batches, in landing order.
+    the folder are picked up by later micro-batches. A file is read once: what is
+    written later to a path that was read before is not seen.
     """
     schema = spark.read.parquet(table_path).schema
     reader = spark.readStream.schema(schema)
