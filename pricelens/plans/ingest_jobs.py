@@ -28,8 +28,8 @@ def observation_store(spark: SparkSession, data_dir: str) -> ObservationStore:
 def merge_listing_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge listing_prices into the raw observation store and return the store's rows.
 
-    Files already recorded in the store's ledger are skipped, so rerunning the
-    job (or resuming it after a stop) neither duplicates nor loses rows.
+    Rows that the store holds are skipped, so rerunning the job (or resuming it
+    after a stop) neither duplicates nor loses rows.
     """
     source = read_table(spark, data_dir, LISTING_PRICES)
     store = observation_store(spark, data_dir)

@@ -9,7 +9,7 @@ Layout below the store folder:
 * ``data/batch=<id>/file_bucket=<n>/`` - the rows each load added, split by a
   hash bucket of the source file so that the key check of a later load reads
   only the buckets of the files it brings;
-* ``ledger/`` - one row per loaded file with the batch that loaded it. A batch
+* ``ledger/`` - one row per batch and file that it brought rows of. A batch
   counts as written only once its ledger rows are written, so rows of a load
   that stopped half-way are never read, and the rerun writes them again.
 """
@@ -48,7 +48,7 @@ class ObservationStore:
         return fs.exists(jpath)
 
     def ledger(self) -> DataFrame:
-        """(source_file, batch, rows, loaded_at) of every loaded file."""
+        """(source_file, batch, rows, loaded_at): how many new rows each batch brought of each file."""
         if not self._exists(self.ledger_path):
             return self.spark.createDataFrame([], "source_file string, batch string, rows bigint, loaded_at timestamp")
         return self.spark.read.parquet(self.ledger_path)
@@ -68,12 +68,10 @@ class ObservationStore:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("source_file"), F.lit(self.buckets)).cast("int")
 
-    def merge(self, batch: DataFrame) -> str | None:
-        """Upsert a batch of observations; returns the batch id, or None when nothing was new."""
-        ledger = self.ledger().select("source_file")
-        fresh = batch.join(ledger, on="source_file", how="left_anti")
-        # Copies agree in every column, so a row-level distinct keeps one per source key.
-        fresh = fresh.distinct().withColumn("file_bucket", self._bucket())
+    def merge(self, batch: DataFrame) -> str:
+        """Add the observations of ``batch`` that the store lacks, whole files or parts of them; returns the batch id."""
+        # Copies agree in every column, so one row per source key is enough.
+        fresh = batch.dropDuplicates(SOURCE_KEY).withColumn("file_bucket", self._bucket())
         existing = self._committed()
         if existing is not None:
             buckets = [r.file_bucket for r in fresh.select("file_bucket").distinct().collect()]
@@ -81,14 +79,12 @@ class ObservationStore:
             fresh = fresh.join(keys, on=["file_bucket", *SOURCE_KEY], how="left_anti")
         batch_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         target = f"{self.data_path}/batch={batch_id}"
-        fresh.write.mode("errorifexists").partitionBy("file_bucket").parquet(target)
+        # Large buckets are split over tasks and small ones share one, so files have a useful size.
+        fresh.hint("rebalance", "file_bucket").write.mode("errorifexists").partitionBy("file_bucket").parquet(target)
         # An explicit schema also reads a batch that added no rows.
         written = self.spark.read.schema(fresh.schema).parquet(target)
         per_file = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-        files = batch.select("source_file").distinct().join(ledger, on="source_file", how="left_anti")
-        entries = (files.join(per_file, on="source_file", how="left")
-                   .select("source_file", F.lit(batch_id).alias("batch"),
-                           F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-                           F.current_timestamp().alias("loaded_at")))
+        entries = per_file.select("source_file", F.lit(batch_id).alias("batch"), F.col("rows").cast("bigint").alias("rows"),
+                                  F.current_timestamp().alias("loaded_at"))
         entries.coalesce(1).write.mode("append").parquet(self.ledger_path)
         return batch_id

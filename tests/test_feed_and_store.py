@@ -113,3 +113,10 @@ def test_csv_files_read_like_the_line_parser(spark, scratch):
     a = got[cols].fillna("<NULL>").sort_values(cols).reset_index(drop=True)
     b = want.fillna("<NULL>").sort_values(cols).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_store_takes_one_file_over_several_loads(spark, scratch):
+    store = ObservationStore(spark, f"{scratch}/store", buckets=4)
+    store.merge(_observations(spark, [("p1", "a", "f1", 2), ("p2", "b", "f1", 3)]))
+    store.merge(_observations(spark, [("p2", "b", "f1", 3), ("p3", "c", "f1", 4)]))
+    assert sorted(r.id for r in store.rows().collect()) == ["p1", "p2", "p3"]
