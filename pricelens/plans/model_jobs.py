@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from pricelens.functions.draws import uniform_unit
 from pricelens.operators.evaluation import compare_models, regression_metrics
 from pricelens.operators.profiling import histogram, with_position
 from pricelens.plans.models import (
-    FEATURES, FittedModels, ModelParams, assemble_price_features, category_codes, encode_categories, fitted_models,
-    scaling_stats, standardize, train_test_split,
+    FEATURES, PRICE_DERIVED, FittedModels, ModelParams, assemble_price_features, category_codes, encode_categories,
+    fit_forest, fit_linear, fit_tree, fitted_models, predict_all, scaling_stats, standardize, train_test_split,
 )
 from pricelens.plans.preparation import CLEAN_LISTINGS_SQL, clean_listings
 from pricelens.plans.storage import save_output
@@ -162,6 +164,29 @@ def train_price_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_output(compare_models(models.predictions), "model_evaluation")
 
 
+def leakage_free_predictions(features: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
+    """Predictions of the three models refit without the features that are computed from the selling price.
+
+    ``features`` has listing_id, split, label and the model features.
+    """
+    cols = [c for c in FEATURES if c not in PRICE_DERIVED]
+    params = replace(params, forest_features="4")
+    scaling = scaling_stats(features, cols)
+    train = features.where(F.col("split") == "train").cache()
+    try:
+        linear = fit_linear(standardize(train, scaling), cols)
+        tree, forest = fit_tree(train, params, cols), fit_forest(train, params, cols)
+    finally:
+        train.unpersist()
+    return predict_all(features, scaling, linear, tree, forest, cols)
+
+
+def leakage_free_price_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the models forecast selling prices that no feature gives away; compare compare_price_models."""
+    features = fitted_models(spark, data_dir).features
+    return compare_models(save_output(leakage_free_predictions(features), "leakage_free_predictions"))
+
+
 def forest_residuals(predictions: DataFrame) -> DataFrame:
     rf = predictions.where((F.col("model") == "random_forest") & (F.col("split") == "test"))
     return rf.select("listing_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
@@ -195,12 +220,11 @@ def actual_vs_predicted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return actual_vs_predicted(_predictions(spark, data_dir))
 
 
-def error_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_category(predictions: DataFrame, categories: DataFrame) -> DataFrame:
     """Per model and category: test rows, mean absolute error and mean signed error."""
-    models = fitted_models(spark, data_dir)
-    test = models.predictions.where(F.col("split") == "test")
+    test = predictions.where(F.col("split") == "test")
     # One row per category label: a broadcast of a table bounded by the keyword rules.
-    labels = models.categories.select(F.col("category_encoded").cast("double").alias("category_encoded"),
+    labels = categories.select(F.col("category_encoded").cast("double").alias("category_encoded"),
                                       F.col("category").alias("category_clean"))
     with_cat = test.join(F.broadcast(labels), on="category_encoded")
     return with_cat.groupBy("model", "category_clean").agg(
@@ -209,6 +233,12 @@ def error_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("prediction") - F.col("label")).alias("bias"))
 
 
+def error_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model's test predictions are off in each category."""
+    models = fitted_models(spark, data_dir)
+    return error_by_category(models.predictions, models.categories)
+
+
 def feature_importance(spark: SparkSession, models: FittedModels) -> DataFrame:
     """The forest's impurity importance per feature (7 numbers held by the fitted model), ascending."""
     values = models.forest.featureImportances.toArray().tolist()

@@ -34,25 +34,38 @@ from pricelens.sources.tables import CATEGORY_RULES, CONDITION_RATINGS, LISTING_
 
 FEATURES = ["actual_price", "discount_percentage", "rating", "rating_count", "category_encoded",
             "log_actual_price", "price_disc_ratio"]
+# Features computed from the selling price.
+PRICE_DERIVED = ["discount_percentage", "price_disc_ratio"]
 LABEL = "discounted_price"
 MODEL_NAMES = ["linear_regression", "decision_tree", "random_forest"]
 SPLIT_SEED = 42
 SPLIT_SALT = "split"
 TEST_FRACTION = 0.2
 # Changes whenever what a fitted set holds, or how it is computed, changes.
-FITTED_SET_FORMAT = 3
+FITTED_SET_FORMAT = 4
 
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Learner settings. Depth 30 is MLlib's limit and stands in for unlimited depth."""
+    """Learner settings. Depth 30 is MLlib's limit and stands in for unlimited depth.
+
+    A forest with two rows per leaf grows with its rows, so it is fitted on about
+    ``forest_fit_rows`` training rows, chosen by a keyed draw; the other models use all. MLlib's trees
+    depend on how rows are split over partitions and on the memory for split statistics, so both
+    are fixed here and don't follow the machine.
+    """
+
     tree_depth: int = 12
     tree_min_leaf: int = 2
     forest_trees: int = 100
     forest_depth: int = 30
     forest_min_leaf: int = 2
     forest_features: str = "5"
-    max_bins: int = 32
+    forest_fit_rows: int = 50_000
+    tree_bins: int = 256
+    forest_bins: int = 32
+    fit_partitions: int = 8
+    split_memory_mb: int = 32
     seed: int = 42
     test_fraction: float = TEST_FRACTION
     split_seed: int = SPLIT_SEED
@@ -163,61 +176,48 @@ def _vector(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 
 
-def fit_linear(train: DataFrame) -> LinearRegressionModel:
+def fit_linear(train: DataFrame, cols: list[str] = FEATURES) -> LinearRegressionModel:
     """Ordinary least squares with an intercept and no penalty, on standardized features."""
-    data = _vector(train, [f"z_{c}" for c in FEATURES])
+    data = _vector(train, [f"z_{c}" for c in cols])
     return LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True).fit(data)
 
 
-# Upper bound of the split statistics a training task gathers per pass. Deep trees have
-# many small nodes whose statistics are dense arrays; smaller groups waste less.
-MAX_SPLIT_MEMORY_MB = 128
+def in_fixed_order(train: DataFrame, params: ModelParams) -> DataFrame:
+    """The rows in the same partitions and order, however the files they come from are split."""
+    return train.repartition(params.fit_partitions, "listing_id").sortWithinPartitions("listing_id")
 
 
-def split_memory_mb(spark: SparkSession) -> int:
-    """Split-statistics memory per task that fits the executors' heaps.
-
-    Every concurrently running task holds its own statistics, so the budget is
-    a quarter of one core's share of the heap, capped at ``MAX_SPLIT_MEMORY_MB``.
-    The node grouping it sets does not change the trees, only how many nodes
-    each pass over the data handles.
-    """
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2 ** 20
-        cores = max(1, sc.defaultParallelism)
-    else:
-        heap_mb = sc._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(
-            sc.getConf().get("spark.executor.memory", "1g"))
-        cores = max(1, int(sc.getConf().get("spark.executor.cores", "1")))
-    return int(max(8, min(MAX_SPLIT_MEMORY_MB, heap_mb / (4 * cores))))
+def forest_rows(train: DataFrame, params: ModelParams) -> DataFrame:
+    """All training rows, or about ``forest_fit_rows`` of them if there are more."""
+    share = params.forest_fit_rows / max(1, train.count())
+    return train if share >= 1 else train.where(uniform_unit("listing_id", params.seed, "forest") < share)
 
 
-def fit_tree(train: DataFrame, params: ModelParams) -> DecisionTreeRegressionModel:
+def fit_tree(train: DataFrame, params: ModelParams, cols: list[str] = FEATURES) -> DecisionTreeRegressionModel:
     """A squared-error regression tree on the unscaled features."""
-    data = _vector(train, FEATURES)
+    data = _vector(in_fixed_order(train, params), cols)
     return DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=params.tree_depth,
-                                 minInstancesPerNode=params.tree_min_leaf, maxBins=params.max_bins,
+                                 minInstancesPerNode=params.tree_min_leaf, maxBins=params.tree_bins,
                                  seed=params.seed, impurity="variance",
-                                 maxMemoryInMB=split_memory_mb(train.sparkSession)).fit(data)
+                                 maxMemoryInMB=params.split_memory_mb).fit(data)
 
 
-def fit_forest(train: DataFrame, params: ModelParams) -> RandomForestRegressionModel:
+def fit_forest(train: DataFrame, params: ModelParams, cols: list[str] = FEATURES) -> RandomForestRegressionModel:
     """Mean of bootstrapped squared-error trees, trying a subset of the features per split."""
-    data = _vector(train, FEATURES)
+    data = _vector(in_fixed_order(forest_rows(train, params), params), cols)
     return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=params.forest_trees,
                                  maxDepth=params.forest_depth, minInstancesPerNode=params.forest_min_leaf,
-                                 featureSubsetStrategy=params.forest_features, maxBins=params.max_bins,
+                                 featureSubsetStrategy=params.forest_features, maxBins=params.forest_bins,
                                  bootstrap=True, subsamplingRate=1.0, seed=params.seed, impurity="variance",
                                  cacheNodeIds=True, checkpointInterval=10,
-                                 maxMemoryInMB=split_memory_mb(train.sparkSession)).fit(data)
+                                 maxMemoryInMB=params.split_memory_mb).fit(data)
 
 
 PREDICTION_EXTRAS = ["rating", "rating_count", "category_encoded"]
 
 
-def predict_all(features: DataFrame, scaling, linear, tree, forest) -> DataFrame:
+def predict_all(features: DataFrame, scaling, linear, tree, forest, cols: list[str] = FEATURES) -> DataFrame:
     """Long-form predictions (listing_id, model, split, label, prediction), unfloored.
 
     The three models score each row in one pass (each adds a column), then the
@@ -225,8 +225,7 @@ def predict_all(features: DataFrame, scaling, linear, tree, forest) -> DataFrame
     category code, so reports need no join back to the features.
     """
     base = features.select("listing_id", "split", "label", *FEATURES)
-    vectors = _vector(_vector(with_standardized(base, scaling), [f"z_{c}" for c in FEATURES], "z_features"),
-                      FEATURES)
+    vectors = _vector(_vector(with_standardized(base, scaling), [f"z_{c}" for c in cols], "z_features"), cols)
     lin = linear.copy().setFeaturesCol("z_features").setPredictionCol("linear_regression")
     tree = tree.copy().setFeaturesCol("features").setPredictionCol("decision_tree")
     forest = forest.copy().setFeaturesCol("features").setPredictionCol("random_forest")
@@ -259,11 +258,6 @@ def fit_models(spark: SparkSession, clean: DataFrame, folder: str, params: Model
     features = write_table(split, f"{folder}/features")
     scaling = scaling_stats(features)
     train = features.where(F.col("split") == "train")
-    # Small written tables may come back as one file; the learners need the rows spread
-    # over the cores. Hashing the key keeps the layout, and so the bootstrap, repeatable.
-    cores = spark.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores, "listing_id")
     train = train.cache()
     try:
         linear = fit_linear(standardize(train, scaling))

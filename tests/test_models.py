@@ -8,7 +8,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pricelens.operators.requests import validate_requests
-from pricelens.plans.models import FEATURES, fitted_models, held_out_count, train_test_split
+from pricelens.plans.model_jobs import leakage_free_predictions
+from pricelens.plans.models import (
+    FEATURES, PRICE_DERIVED, ModelParams, fit_forest, fit_tree, fitted_models, forest_rows, held_out_count, train_test_split,
+)
 from pricelens.plans.scoring import score_requests
 from pricelens.sources.tables import read_table
 
@@ -63,3 +66,26 @@ def test_scoring_prices_valid_and_rejects_invalid(spark, small_dir):
         assert valid[c].notna().all() and (valid[c] >= 0).all()
         assert rejected[c].isna().all()
     assert valid.category.notna().all() and rejected.category.isna().all()
+
+
+def test_trees_do_not_depend_on_how_files_are_split(spark, scratch):
+    rows = spark.range(3000).select(F.concat(F.lit("f:"), "id").alias("listing_id"), F.lit("train").alias("split"),
+                                    *[(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1000)) / 10).alias(c) for i, c in enumerate(FEATURES)])
+    rows = rows.withColumn("label", F.col(FEATURES[0]) * 2 + F.col(FEATURES[1]))
+    params = ModelParams(forest_trees=5, forest_depth=8, forest_fit_rows=2000)
+    found = []
+    for files in (1, 7):
+        rows.repartition(files).write.parquet(f"{scratch}/{files}")
+        saved = spark.read.parquet(f"{scratch}/{files}")
+        assert 1700 < forest_rows(saved, params).count() < 2300
+        found.append([(fit(saved, params).toDebugString.split("\n", 1)[1]) for fit in (fit_tree, fit_forest)])
+    assert found[0] == found[1]
+
+
+def test_leakage_free_models_see_no_price_derived_feature(spark):
+    rows = spark.range(400).select(F.concat(F.lit("f:"), "id").alias("listing_id"), F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"),
+                                   (F.col("id") % 7).cast("double").alias("label"),
+                                   *[(F.lit(1.0) if c not in PRICE_DERIVED else (F.col("id") % 7).cast("double")).alias(c) for c in FEATURES])
+    found = leakage_free_predictions(rows, ModelParams(forest_trees=3, forest_depth=4)).toPandas()
+    # The other features are constant, so each model can only say one thing.
+    assert (found.groupby("model").prediction.agg(lambda p: p.max() - p.min()) < 1e-9).all() and len(found) == 1200
