@@ -19,7 +19,7 @@ from pricelens.plans.profile_jobs import (
     CORRELATED_COLUMNS, MISSING_CATEGORICAL, MISSING_NUMERIC, MISSING_SYNTHETIC, PRICE_BINS, RATING_BINS,
 )
 from pricelens.plans.storage import write_table
-from pricelens.session import work_path
+from pricelens.session import fresh_work_path
 from pricelens.sources.tables import LISTING_PRICES, read_table
 
 REPORT_TABLES = [
@@ -71,7 +71,7 @@ def write_report(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 
 def report_folder(spark: SparkSession) -> str:
-    return work_path(spark, "report")
+    return fresh_work_path(spark, "report")
 
 
 def listing_profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.session import work_path
+from pricelens.session import fresh_work_path
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
@@ -24,12 +24,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Where the job output ``name`` lives below the shared folder."""
-    return work_path(spark, "tables", name)
+    """A folder of its own for one run's output ``name``, below the shared folder."""
+    return fresh_work_path(spark, "tables", name)
 
 
 def save_output(df: DataFrame, name: str) -> DataFrame:
-    """Write a job's output table ``name`` below the shared folder (replacing it) and read it back."""
+    """Write a job's output table ``name`` to a new folder below the shared folder and read it back."""
     return write_table(df, table_location(df.sparkSession, name))
 
 

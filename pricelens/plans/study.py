@@ -14,7 +14,7 @@ from pricelens.plans.report import report_folder, report_tables, write_report
 from pricelens.plans.scoring import score_requests
 from pricelens.plans.storage import write_table
 from pricelens.operators.requests import validate_requests
-from pricelens.session import work_path
+from pricelens.session import fresh_work_path
 from pricelens.sources.feed_csv import parse_feed_lines
 from pricelens.sources.tables import LISTING_FEED_LINES, LISTING_PRICES, PRICE_REQUESTS, read_table
 
@@ -25,7 +25,7 @@ def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Every step writes its output below the shared folder and later steps read
     the written tables, so a lost executor costs at most the current step.
     """
-    out = work_path(spark, "study")
+    out = fresh_work_path(spark, "study")
     steps: list[tuple[str, str, DataFrame]] = []
 
     feed = write_table(parse_feed_lines(read_table(spark, data_dir, LISTING_FEED_LINES)), f"{out}/raw_feed_listings")
