@@ -1,7 +1,7 @@
 """Keyword category rules and the condition rating lookup as Column expressions.
 
 Both rule tables are small, fixed reference tables. They are read once on the
-driver (after checking their size) and compiled into expressions, so that the
+driver (Spark's limit on results bounds them) and compiled into expressions, so that the
 per-row work is a single codegen'd ``CASE WHEN`` or map lookup and no join of
 listings against rules is needed.
 """
@@ -17,7 +17,6 @@ from pricelens.functions.text import _col
 
 DEFAULT_CATEGORY = "Other Electronics"
 DEFAULT_BASE_RATING = 4.0
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,17 +27,9 @@ class KeywordRule:
     keyword: str
 
 
-def collect_small(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a reference table to the driver, refusing tables above ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is meant to be a small reference table")
-    return rows
-
-
-def load_keyword_rules(rules: DataFrame, limit: int = MAX_RULES) -> list[KeywordRule]:
+def load_keyword_rules(rules: DataFrame) -> list[KeywordRule]:
     """Read (rule_id, priority, label, keyword) rows, ordered by priority then rule_id."""
-    rows = collect_small(rules.select("rule_id", "priority", "label", "keyword"), limit, "category rules")
+    rows = rules.select("rule_id", "priority", "label", "keyword").collect()
     out = [KeywordRule(int(r.rule_id), int(r.priority), r.label, r.keyword) for r in rows]
     return sorted(out, key=lambda r: (r.priority, r.rule_id))
 
@@ -84,9 +75,9 @@ def keyword_category(text: Column | str, rules: list[KeywordRule],
     return expr.otherwise(F.lit(default))
 
 
-def load_condition_ratings(ratings: DataFrame, limit: int = MAX_RULES) -> dict[str, float]:
+def load_condition_ratings(ratings: DataFrame) -> dict[str, float]:
     """Read (condition, base_rating) rows into a dict."""
-    rows = collect_small(ratings.select("condition", "base_rating"), limit, "condition ratings")
+    rows = ratings.select("condition", "base_rating").collect()
     return {r.condition: float(r.base_rating) for r in rows}
 
 

@@ -115,7 +115,3 @@ def rejection_reason(q_low: float | None, q_high: float | None) -> F.Column:
             .when(a == 0, "zero_actual_price")
             .when(d > a, "selling_above_list")
             .when(~in_band, "price_outlier"))
-
-
-def with_raw_discount(df: DataFrame) -> DataFrame:
-    return df.withColumn("raw_discount", raw_discount("actual_price", "discounted_price"))

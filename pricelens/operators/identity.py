@@ -7,9 +7,8 @@ identical in every column. Every copy is kept, and each gets its own key
 Numbering copies with a window partitioned by the source key would put all
 copies of one row into one task. Instead the copies are first collapsed with
 an aggregation (map-side combined, so a row repeated a billion times costs one
-row per map task), then re-expanded with their numbers. Groups with more than
-``chunk`` copies are re-expanded in chunks spread over many tasks, so no task
-has to materialize an unbounded group.
+row per map task), then re-expanded with their numbers. Numbers are made ``chunk`` at a time, so no
+array grows with a group.
 """
 
 from __future__ import annotations
@@ -32,21 +31,13 @@ def collapse_copies(df: DataFrame) -> DataFrame:
 
 
 def expand_copies(collapsed: DataFrame, chunk: int = DEFAULT_CHUNK,
-                  copy_col: str = COPY_NUMBER, spread_partitions: int | None = None) -> DataFrame:
+                  copy_col: str = COPY_NUMBER) -> DataFrame:
     """Re-expand collapsed rows into one row per copy, numbered 1..copies."""
     cols = [c for c in collapsed.columns if c != COPIES]
-    copies = F.col(COPIES)
-    small = (collapsed.where(copies <= chunk)
-             .select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias(copy_col)))
-    starts = F.sequence(F.lit(0).cast("bigint"), F.floor((copies - 1) / F.lit(chunk)).cast("bigint"))
-    big = (collapsed.where(copies > chunk)
-           .select("*", F.explode(starts).alias("_chunk"), F.xxhash64(*cols).alias("_row_hash")))
-    big = big.repartition(spread_partitions, "_chunk", "_row_hash") if spread_partitions else \
-        big.repartition("_chunk", "_row_hash")
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(COPIES) - 1) / F.lit(chunk)).cast("bigint"))
     first = F.col("_chunk") * F.lit(chunk) + F.lit(1)
-    last = F.least(copies, (F.col("_chunk") + F.lit(1)) * F.lit(chunk))
-    big = big.select(*cols, F.explode(F.sequence(first, last)).alias(copy_col))
-    return small.unionByName(big)
+    last = F.least(F.col(COPIES), (F.col("_chunk") + F.lit(1)) * F.lit(chunk))
+    return collapsed.select("*", F.explode(chunks).alias("_chunk")).select(*cols, F.explode(F.sequence(first, last)).alias(copy_col))
 
 
 def number_copies(df: DataFrame, per_distinct_row: Callable[[DataFrame], DataFrame] | None = None,

@@ -14,6 +14,7 @@ from pricelens.functions.pricing import formula_price, raw_discount
 from pricelens.operators.cleaning import (
     filter_valid_prices, kept_condition, outlier_bounds, rejection_reason, trim_outliers, valid_prices,
 )
+from pricelens.operators.synthetic import with_synthetic_rating
 from pricelens.plans.preparation import (
     CLEAN_LISTINGS_SQL, PARSED_LISTINGS_SQL, PRICE_OUTLIER_BOUNDS_SQL, RATED_LISTINGS_SQL,
     VALID_LISTINGS_SQL, clean_listings, identified_listings, load_inputs,
@@ -76,8 +77,7 @@ CONDITION_BASE_RATING_SQL = f"SELECT listing_id, condition, base_rating FROM ({R
 def synthetic_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic rating of every raw observation."""
     inputs = load_inputs(spark, data_dir)
-    rows = rated_listings(inputs, raw_columns=["prices_amount_max", "prices_condition"])
-    return rows.select("listing_id", "base_rating", "rating")
+    return with_synthetic_rating(identified_listings(inputs, ["prices_condition"])).select("listing_id", "base_rating", "rating")
 
 
 SYNTHETIC_RATING_SQL = f"SELECT listing_id, base_rating, rating FROM ({RATED_LISTINGS_SQL}) r"

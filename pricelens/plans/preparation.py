@@ -20,7 +20,7 @@ projections of the raw table, so they do not wait for the copy numbering.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,30 +48,35 @@ CLEAN_COLUMNS = [
 ]
 
 
-@dataclass
 class ListingInputs:
-    """The raw observations and the two compiled rule tables."""
-    raw: DataFrame
-    rules: list[KeywordRule]
-    ratings: dict[str, float]
+    """The raw observations and the two compiled rule tables, each read when it is first used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._tables = spark, data_dir
+        self.raw = read_raw_listings(spark, data_dir)
+
+    @cached_property
+    def rules(self) -> list[KeywordRule]:
+        return load_keyword_rules(read_table(*self._tables, CATEGORY_RULES))
+
+    @cached_property
+    def ratings(self) -> dict[str, float]:
+        return load_condition_ratings(read_table(*self._tables, CONDITION_RATINGS))
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> ListingInputs:
-    raw = read_raw_listings(spark, data_dir)
-    rules = load_keyword_rules(read_table(spark, data_dir, CATEGORY_RULES))
-    ratings = load_condition_ratings(read_table(spark, data_dir, CONDITION_RATINGS))
-    return ListingInputs(raw, rules, ratings)
+    return ListingInputs(spark, data_dir)
 
 
-def row_fields(rules: list[KeywordRule], ratings: dict[str, float]):
+def row_fields(inputs: ListingInputs):
     """The per-row derivations that depend only on a row's own values."""
     def derive(df: DataFrame) -> DataFrame:
         out = with_discount(parse_listing_fields(df))
         extra = {}
         if "categories_raw" in out.columns:
-            extra["category_clean"] = keyword_category("categories_raw", rules)
+            extra["category_clean"] = keyword_category("categories_raw", inputs.rules)
         if "condition" in out.columns:
-            extra["base_rating"] = condition_base_rating("condition", ratings)
+            extra["base_rating"] = condition_base_rating("condition", inputs.ratings)
         return out.withColumns(extra) if extra else out
     return derive
 
@@ -91,7 +96,7 @@ def identified_listings(inputs: ListingInputs, raw_columns: list[str] | None = N
     """
     cols = raw_columns or PREPARED_RAW_COLUMNS
     raw = inputs.raw.select(*SOURCE_KEY, *[c for c in cols if c not in SOURCE_KEY])
-    return with_listing_id(raw, row_fields(inputs.rules, inputs.ratings))
+    return with_listing_id(raw, row_fields(inputs))
 
 
 def list_price_ranks(raw: DataFrame) -> DataFrame:

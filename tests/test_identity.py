@@ -18,7 +18,7 @@ def test_listing_ids_number_copies(spark):
 def test_chunked_expansion_of_a_hot_group(spark):
     rows = [("f", 1, "hot")] * 25 + [("f", 2, "cold")]
     df = spark.createDataFrame(rows, "source_file string, source_line long, v string")
-    out = expand_copies(collapse_copies(df), chunk=4, spread_partitions=3).collect()
+    out = expand_copies(collapse_copies(df), chunk=4).collect()
     numbers = Counter((r.source_line, r.copy_number) for r in out)
     assert len(out) == 26
     assert sorted(n for (line, n) in numbers if line == 1) == list(range(1, 26))
