@@ -26,4 +26,5 @@ def append_new(rows: DataFrame, table: str, keys: list[str], part: str) -> list:
 
 def written(spark: SparkSession, table: str, columns: str) -> DataFrame:
     """What a stream has written so far, with the given DDL schema; no rows before its first batch."""
-    return spark.read.schema(columns).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], columns)
+    nothing = spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(table).select(nothing.columns) if path_exists(spark, table) else nothing
