@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.storage import stored
 from pricelens.llm.words import texts
 
 #: SPDX identifiers and the sentence that usually states each license in a file.
@@ -88,7 +89,7 @@ def licenses(files: DataFrame, statements: dict[str, str] = STATEMENTS, least: f
             yield pa.RecordBatch.from_arrays([batch["path"], pa.array([n for n, _ in found], pa.string()),
                                               pa.array([c for _, c in found], pa.float64())], ["path", "own", "similarity"])
 
-    scanned = (files.select("path", "text").mapInArrow(scan, "path string, own string, similarity double")
+    scanned = (stored(files.select("path", "text").mapInArrow(scan, "path string, own string, similarity double"), "statements")
                .withColumn("folder", F.regexp_extract("path", "^(.*)/[^/]*$", 1))
                .withColumn("name", F.regexp_extract("path", "([^/]*)$", 1)))
     declared = (scanned.where(F.col("own").isNotNull() & F.col("name").rlike(LICENSE_FILE))
