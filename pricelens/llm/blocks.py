@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +28,12 @@ PACKED = "shard int, block int, keys binary, counts binary"
 
 def planes(values: np.ndarray) -> bytes:
     """The values' bytes, all first bytes first, so that equal high bytes compress."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def from_planes(data: bytes, dtype: type) -> np.ndarray:
     size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(dtype).ravel()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
