@@ -147,6 +147,26 @@ def test_repeated_lines(spark):
     assert kept == {1: rows[0][1], 2: " \nown line two", 4: None, 5: "", 6: "\n\n", 7: "x"}
 
 
+def test_alike_lines_are_linked(spark):
+    """Nearly all pairs of lines that are 80% alike are connected, though unlike lines share many shingles."""
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(40)]
+    lines = set()
+    for _ in range(300):
+        own = [draw.choice(words) for _ in range(draw.randint(15, 60))]
+        for _ in range(4):
+            lines.add(" ".join(own))
+            own[draw.randrange(len(own))] = "new"
+    lines = sorted(lines)
+    sets = [{t[m:m + 9] for m in range(len(t)) if m == 0 or t[m - 1] == " "} for t in lines]
+    alike = [(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if 100 * len(x & y) >= 80 * len(x | y)]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    links = [(r.a, r.b) for r in line_dedup._links(table, 80).collect()]
+    assert {(max(p), min(p)) for p in links} <= set(alike)
+    group = _groups(len(lines), links)
+    assert sum(group[a] == group[b] for a, b in alike) >= 0.99 * len(alike) > 300
+
+
 def test_languages_are_told_apart(spark, small_dir):
     found = jobs.document_languages(spark, small_dir).where("held_out").join(jobs.documents(spark, small_dir), "doc_id").collect()
     assert sum(r.lang_pred == r.lang for r in found) >= 0.95 * len(found) > 0
