@@ -147,6 +147,15 @@ def test_repeated_lines(spark):
     assert kept == {1: rows[0][1], 2: " \nown line two", 4: None, 5: "", 6: "\n\n", 7: "x"}
 
 
+def test_long_words_count_to_their_end(spark):
+    """Unlike URLs and lines without spaces stay, though they begin alike; near copies of them go."""
+    rows = ["https://example.org/shop/item/blue-kettle", "https://example.org/about/people/history.html", "今天天气很好我们去公园散步然后回家吃饭",
+            "今天天气很好我们去看电影晚上再回学校读书", "Andththwhes.", "Andththwhwh.", "one\u2028two", "one\u2028six"]
+    long = "https://example.org/" + "".join(chr(97 + i * i % 23) for i in range(60)) + "-".join(map(str, range(40)))
+    docs = spark.createDataFrame(list(enumerate([*rows, long, long + "x"])), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.without_repeated_lines(docs).collect()} == set(range(len(rows) + 1))
+
+
 def test_alike_lines_are_linked(spark):
     """Nearly all pairs of lines that are 80% alike are connected, though unlike lines share many shingles."""
     draw = random.Random(8)
