@@ -176,6 +176,17 @@ def test_alike_lines_are_linked(spark):
     assert sum(group[a] == group[b] for a, b in alike) >= 0.99 * len(alike) > 300
 
 
+def test_near_copies_are_linked_among_many_lines_of_a_template(spark):
+    """Lines of a template are unlike each other but share half of their words; near copies among them are still found."""
+    draw = random.Random(3)
+    template = [f"fixed{i}" for i in range(20)]
+    rows = [template + [f"n{draw.randrange(10 ** 6)}" for _ in range(9)] for _ in range(6000)]
+    lines = [" ".join(r) for r in rows] + [" ".join([*r[:-1], "changed"]) for r in rows[:300]]
+    links = [(r.a, r.b) for r in line_dedup._links(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"), 80).collect()]
+    group = _groups(len(lines), set(links))
+    assert sum(group[i] == group[6000 + i] for i in range(300)) >= 297
+
+
 def test_languages_are_told_apart(spark, small_dir):
     found = jobs.document_languages(spark, small_dir).where("held_out").join(jobs.documents(spark, small_dir), "doc_id").collect()
     assert sum(r.lang_pred == r.lang for r in found) >= 0.95 * len(found) > 0
