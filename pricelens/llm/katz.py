@@ -1,8 +1,8 @@
 """A Katz backoff model of word pairs, learned from a corpus and used to score it.
 
-Counts are Good-Turing discounted. Pairs seen once count as unseen, as is usual; what discounts free goes
-to the words not seen after a word, in proportion to their own probability, so that the probabilities of
-all words after any word add up to 1. All words not seen in training count as one.
+Counts are Good-Turing discounted, those of pairs seen once too; what discounts free goes to the
+words not seen after a word, in proportion to their own probability, so that the probabilities of all words
+after any word add up to 1. All words not seen in training count as one.
 """
 
 from __future__ import annotations
@@ -182,7 +182,7 @@ def _count(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _merge(shard: pa.Table) -> pa.Table:
     """For each block, the counts of its n-grams in all blocks, and the tally of the shard.
 
-    Pairs seen once count as unseen. One block owns each pair and accounts for it.
+    One block owns each pair and accounts for it.
     """
     own = sorted(zip(shard["block"].to_pylist(), shard["keys"].to_pylist(), shard["counts"].to_pylist()))
     sent = [unpack_keys(k) for _, k, _ in own]
@@ -190,7 +190,6 @@ def _merge(shard: pa.Table) -> pa.Table:
     pair = (keys >> KIND).astype(bool)
     having = [np.bincount(np.minimum(counts[kind], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2] for kind in (~pair, pair)]
     tally = [int(counts[~pair].sum()), int((counts[~pair] > 0).sum()), *having[0].tolist(), *having[1].tolist()]
-    counts[pair & (counts == 1)] = 0
     free = pair & (counts > 0)
     number = shard["shard"][0].as_py()
     rows = [(-1, number, None, None, None, tally)]
@@ -214,8 +213,8 @@ def _seen_after(discounts: Discounts, shards: int) -> Callable[[pa.Table, pa.Tab
             owned = _answered(answers, "owned", bool)[block.n_words:]
             before, after = block.word[place[owned]], block.word[place[owned] + 1]
             sums = [np.bincount(before, v, block.n_words) for v in (discounts.pair(pairs[owned], words[before]), discounts.word(words[after]))]
-            # Only words seen twice or more can begin a pair that was.
-            asked = words > 1
+            # Only words that were seen can begin a pair that was.
+            asked = words > 0
             keys, given, taken = block.keys[:block.n_words][asked], sums[0][asked], sums[1][asked]
             rows += [(shard, block.block, pack_keys(keys[part]), planes(given[part]), planes(taken[part])) for shard, part in blocks.by_shard(keys, shards)]
         return _table(SUMS, rows)
@@ -240,7 +239,7 @@ def _score(discounts: Discounts) -> Callable[[pa.Table, pa.Table], pa.Table]:
             block = _Block(row)
             words, pairs = np.split(_answered(answers, "counts", np.int64), [block.n_words])
             backoff = np.ones(block.n_words)
-            backoff[words > 1] = _answered(answers, "weights", np.float32)
+            backoff[words > 0] = _answered(answers, "weights", np.float32)
             counts = words[block.word]
             likely = discounts.word(counts)
             # A pair that was seen has its own probability; others back off to the word's.

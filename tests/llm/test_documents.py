@@ -119,6 +119,12 @@ def test_backoff_model_adds_up_to_one(spark, small_blocks):
         assert math.isclose(after + 10 ** alone[h] / single[h], 1, rel_tol=1e-6)
 
 
+def test_pairs_seen_once_are_likelier_than_unseen_ones(spark):
+    rows = [(1, "x y", True), (2, "v z", True), (3, "x y", False), (4, "x z", False)]
+    found = {r.doc_id: r.score for r in katz.score(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
+    assert found[1] == found[3] > found[4] + 0.1
+
+
 def test_benchmark_items_are_found_and_clean_documents_are_not(spark, corpus):
     item = "One Two three, four five six seven eight nine ten eleven twelve."
     bench = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "tiny item"), (5, item)], "item_id long, text string")
