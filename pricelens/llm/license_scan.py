@@ -1,7 +1,7 @@
 """Finding the license of every file of a source tree.
 
-Header lines and license files are compared with license statements by the cosine of their TF-IDF
-vectors. Files without a statement of their own get the license that a license file declares for the
+Lines are compared with license statements, and wrapped headers and license texts with the passages that
+licenses begin with or ask for, by the cosine of their TF-IDF vectors. Files without a statement of their own get the license that a license file declares for the
 nearest directory above them.
 """
 
@@ -30,6 +30,41 @@ STATEMENTS = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
 }
+_GNU = "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+_GNU_TEXT = "GNU {} Version {} Copyright (C) {} Free Software Foundation, Inc."
+_CC = ("Creative Commons {0} 4.0 International Public License By exercising the Licensed Rights (defined below), You accept and agree to be bound "
+       "by the terms and conditions of this Creative Commons {0} 4.0 International Public License")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "
+        "\"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES")
+#: (SPDX identifier, passage): standard headers and the openings of license texts, with those of close relatives to tell them apart.
+PASSAGES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+                   "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("BSD-2-Clause", _BSD.format("")),
+    ("BSD-3-Clause", _BSD.format("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                                 "derived from this software without specific prior written permission. ")),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+            "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+            "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+                "You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, contributes to the "
+                "creation of, or owns Covered Software."),
+    *[(f"CC-{short}-4.0", _CC.format(name)) for short, name in (
+        ("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))],
+    *[passage for short, name, version, dated in (
+        ("GPL-2.0", "General Public License", "2", "2, June 1991"), ("GPL-3.0", "General Public License", "3", "3, 29 June 2007"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1", "2.1, February 1999"), ("LGPL-3.0", "Lesser General Public License", "3", "3, 29 June 2007"),
+        ("AGPL-3.0", "Affero General Public License", "3", "3, 19 November 2007"))
+      for passage in ((f"{short}-only", _GNU_TEXT.format(name, dated, dated[-4:])), (f"{short}-only", f"{_GNU.format(name)}, version {version}."),
+                      (f"{short}-or-later", f"{_GNU.format(name)}, either version {version} of the License, or (at your option) any later version."))],
+]
 TERM = regex.compile(rb"[a-z0-9]+")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 
@@ -69,6 +104,32 @@ class Statements:
         return best
 
 
+class Passages(Statements):
+    """TF-IDF vectors of passages, which are looked for wherever their first three words stand, however lines are wrapped."""
+
+    def __init__(self, passages: list[tuple[str, str]], files: int, having: dict[bytes, int]):
+        super().__init__({}, files, having)
+        self.starting: dict[tuple[bytes, ...], list] = {}
+        for name, text in passages:
+            found = terms(text.encode())
+            self.starting.setdefault(tuple(found[:3]), []).append((name, len(found), self._unit(found)))
+        self.start = regex.compile(rb"\b(?:" + b"|".join(rb"[^a-z0-9]+".join(s) for s in self.starting) + rb")\b")
+
+    def best(self, text: bytes | None) -> tuple[str | None, float]:
+        """The passage most like any part of a text that has its length, and their cosine."""
+        best, text = (None, 0.0), (text or b"").lower()
+        for match in self.start.finditer(text, overlapped=True):
+            # Comment marks and indents don't count as words, so parts are cut by words.
+            known = self.starting[tuple(terms(match[0]))]
+            found = [m[0] for m, _ in zip(TERM.finditer(text, match.start()), range(max(n for _, n, _ in known)))]
+            for name, n, vector in known:
+                own = self._unit(found[:n])
+                cosine = sum(v * own.get(t, 0.0) for t, v in vector.items())
+                if cosine > best[1]:
+                    best = (name, cosine)
+        return best
+
+
 def licenses(files: DataFrame, statements: dict[str, str] = STATEMENTS, least: float = 0.8) -> DataFrame:
     """(path, license, similarity, declared_in) for every row of ``files`` (path, text).
 
@@ -77,14 +138,15 @@ def licenses(files: DataFrame, statements: dict[str, str] = STATEMENTS, least: f
     directory has several license files, the first by name counts. NULL texts state nothing and NULL paths
     inherit nothing. Other columns are not read.
     """
-    wanted = sorted({t for s in statements.values() for t in terms(s.encode())})
+    stating = {t for s in statements.values() for t in terms(s.encode())}
+    wanted = sorted(stating.union(*(terms(text.encode()) for _, text in PASSAGES)))
     having = _files_having(files, wanted)
     count = having.pop(None)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Statements(statements, count, having)
+        known = Statements(statements, count, {t: n for t, n in having.items() if t in stating}), Passages(PASSAGES, count, having)
         for batch in batches:
-            found = [known.best(text) for text in texts(batch["text"])]
+            found = [max((k.best(text) for k in known), key=lambda found: found[1]) for text in texts(batch["text"])]
             found = [(name, cosine) if cosine >= least else (None, None) for name, cosine in found]
             yield pa.RecordBatch.from_arrays([batch["path"], pa.array([n for n, _ in found], pa.string()),
                                               pa.array([c for _, c in found], pa.float64())], ["path", "own", "similarity"])

@@ -50,6 +50,21 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.where("source = 'a'").selectExpr("sum(size(split(trim(text), ' ')))").first()[0] == by.taken["a"]
 
 
+def test_license_texts_and_wrapped_headers_are_found(spark):
+    mit = """MIT License\n\nCopyright (c) 2020 Someone\n
+Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n
+The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.\n"""
+    gnu = """# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by
+# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\ncode()"""
+    text = "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>\n"
+    rows = [("m/LICENSE", mit), ("m/a.py", "code"), ("g.py", gnu.format("General Public License")), ("l.py", gnu.format("Lesser General Public License")),
+            ("t/COPYING", text), *[(f"x/{i}", "permission is hereby granted to nobody") for i in range(20)]]
+    found = {r.path: r.license for r in license_scan.licenses(spark.createDataFrame(rows, "path string, text string")).collect() if r.license}
+    assert found == {"m/LICENSE": "MIT", "m/a.py": "MIT", "g.py": "GPL-3.0-or-later", "l.py": "LGPL-3.0-or-later", "t/COPYING": "GPL-3.0-only"}
+
+
 def test_licenses_are_stated_or_inherited(spark):
     mit, gpl = license_scan.STATEMENTS["MIT"], license_scan.STATEMENTS["GPL-3.0-only"]
     rows = [("a/LICENSE", f"About\n{mit}"), ("a/b/c/x.py", "code"), ("a/b/COPYING.txt", gpl.upper()), ("a/y.py", None), ("z.py", "code"),
