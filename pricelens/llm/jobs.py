@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontamination, katz, language_id, line_dedup, mixing, ngram_join, passages, quality, topk_search
+from pricelens.llm import (
+    decontamination, katz, language_id, line_dedup, merkle, mixing, ngram_join, passages, quality, sharding, topk_search, whitening,
+)
 from pricelens.llm.language_id import remainder
 from pricelens.llm.storage import stored
 
@@ -66,3 +68,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources by weight takes."""
     return mixing.taken_words(documents(spark, data_dir))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four leading components, whitened. Deviations beyond 64 bits are NULL."""
+    rows = whitening.whole_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return whitening.whitened(rows, whitening.fit(rows)).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' Merkle tree, and whether it exposes a seventh of them whose n_chars is presented as one more."""
+    presented = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, merkle.document_digest(F.col("n_chars") + 1))
+    signed = merkle.manifest(documents(spark, data_dir), F.coalesce(presented, merkle.document_digest()))
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    return (signed.withColumn("folded_root", merkle.folded(F.col("presented"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of eight; the shards' numbers of rows differ by one at most."""
+    return (sharding.interleaved(documents(spark, data_dir), 8)
+            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
