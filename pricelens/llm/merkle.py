@@ -9,7 +9,7 @@ node meets the next bucket above, and so on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.positions import numbered, slices, text_key
@@ -54,9 +54,9 @@ def manifest(docs: DataFrame, presented: Column | None = None) -> DataFrame:
                     .select("doc_id", "presented", "tree", "digest", F.col("position").alias("lo"), "total"), "leaves")
     buckets = _buckets(leaves)
     # One row for each language: few enough to number in one go.
-    languages = (buckets[-1].select(F.lit("").alias("tree"), F.col("tree").alias("lang"), F.col("top")[0]["digest"].alias("digest"), F.lit(0).alias("part")))
-    subroots = stored(numbered(languages, ["tree"], "part", [F.col("lang")])
-                      .select("lang", "tree", "digest", F.col("position").alias("lo"), "total"), "subroots")
+    subroots = stored(buckets[-1].select(F.col("tree").alias("lang"), F.lit("").alias("tree"), F.col("top.digest").alias("digest"),
+                                         (F.row_number().over(Window.orderBy("tree")) - 1).cast("long").alias("lo"),
+                                         F.count(F.lit(1)).over(Window.partitionBy()).alias("total")), "subroots")
     above = _with_proofs(subroots, _buckets(subroots)).select(F.col("lang").alias("tree"), F.col("digest").alias("subroot"), "root", "proof")
     return (_with_proofs(leaves, buckets, above)
             .select("doc_id", F.col("digest").alias("leaf"), "presented", "subroot", "root", "proof"))
@@ -65,7 +65,7 @@ def manifest(docs: DataFrame, presented: Column | None = None) -> DataFrame:
 def _buckets(leaves: DataFrame) -> list[DataFrame]:
     """The nodes of all trees, in a table for every LEVELS levels.
 
-    A row is a bucket: its trees' nodes by level as ``level0`` to the last, and ``top``, the node above them.
+    A row is a bucket: a list of nodes for each of its levels, and ``top``, the node above them.
     """
     highest = leaves.agg(F.max("total")).first()[0] or 0
     nodes, tables = leaves.select("tree", "total", "lo", (F.col("lo") + 1).alias("hi"), "digest"), []
@@ -77,8 +77,9 @@ def _buckets(leaves: DataFrame) -> list[DataFrame]:
             below = F.col(f"level{level - 1}")
             # A single node that covers its whole tree is the root and gets no parent.
             table = table.withColumn(f"level{level}", F.when(F.col("total") > 2 ** (base + level - 1), _parents(below)).otherwise(below))
-        tables.append(stored(table.withColumnRenamed(f"level{LEVELS}", "top"), f"nodes{base}"))
-        nodes = tables[-1].select("tree", "total", F.inline("top"))
+        levels = F.array(*(f"level{level}" for level in range(LEVELS)))
+        tables.append(stored(table.select("tree", "total", "bucket", levels.alias("levels"), F.col(f"level{LEVELS}")[0].alias("top")), f"nodes{base}"))
+        nodes = tables[-1].select("tree", "total", "top.*")
     return tables
 
 
@@ -96,11 +97,11 @@ def _with_proofs(leaves: DataFrame, buckets: list[DataFrame], above: DataFrame |
     """Add ``root``, ``subroot`` and ``proof`` to leaves; ``above`` continues the proofs of whole trees."""
     top = buckets[-1]
     if above is None:
-        top = top.select("*", F.col("top")[0]["digest"].alias("root"), F.lit(None).cast("string").alias("subroot"), F.array().cast(STEP).alias("proof"))
+        top = top.select("*", F.col("top.digest").alias("root"), F.lit(None).cast("string").alias("subroot"), F.array().cast(STEP).alias("proof"))
     else:
         top = top.join(above, "tree")
     for below in reversed(range(len(buckets) - 1)):
-        nodes = buckets[below].withColumn("lo", F.col("top")[0]["lo"])
+        nodes = buckets[below].withColumn("lo", F.col("top.lo"))
         top = _attached(nodes, top, below + 1)
     return _attached(leaves, top, 0)
 
@@ -108,18 +109,17 @@ def _with_proofs(leaves: DataFrame, buckets: list[DataFrame], above: DataFrame |
 def _attached(nodes: DataFrame, buckets: DataFrame, table: int) -> DataFrame:
     """``nodes`` with the proof from their own level up: siblings from their bucket, then what lies above the bucket."""
     base = LEVELS * table
-    names = [f"level{level}" for level in range(LEVELS)]
-    near = buckets.select(F.col("tree"), F.col("bucket").alias("near"), F.struct(*names).alias("levels"), "root", "subroot", F.col("proof").alias("rest"))
+    near = buckets.select(F.col("tree"), F.col("bucket").alias("near"), F.col("levels").alias("around"), "root", "subroot", F.col("proof").alias("rest"))
     joined = nodes.withColumn("near", F.shiftright("lo", base + LEVELS)).join(near, ["tree", "near"])
 
     def step(level: int) -> Column:
         rank, width = F.col("lo"), 2 ** (base + level + 1)
         start = rank - rank % width
-        beside = F.filter(F.col(f"levels.level{level}"), lambda node: (
+        beside = F.filter(F.col("around")[level], lambda node: (
             (node["lo"] >= start) & (node["hi"] <= start + width) & ~((node["lo"] <= rank) & (rank < node["hi"]))))
         side = lambda keep: F.array_join(F.filter(beside, keep)["digest"], "")
         return F.when(F.col("total") > 2 ** (base + level), F.array(F.struct(
             side(lambda node: node["hi"] <= rank).alias("left"), side(lambda node: node["lo"] > rank).alias("right")))).otherwise(F.array().cast(STEP))
 
     return (joined.withColumn("proof", F.concat(*(step(level) for level in range(LEVELS)), F.col("rest")))
-            .drop("near", "levels", "rest"))
+            .drop("near", "around", "rest"))
