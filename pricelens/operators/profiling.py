@@ -136,29 +136,35 @@ def histogram(df: DataFrame, col: str, bins: int, lo: float | None = None, hi: f
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``, in long form (col_a, col_b, corr).
 
-    Each pair uses the rows where both values are present; a constant column
-    has NULL correlations. One aggregation computes all pairs.
+    Each pair uses the rows where both values are present; a constant column has NULL correlations. A
+    column's deviation next to one without NULLs is that over all its values, so it is computed once.
     """
-    aggs = []
+    missing = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    aggs = {}
+
+    def deviation(i: int, j: int) -> Column:
+        """Of column i over the rows where column j is present as well."""
+        name = f"sd__{i}__{j}" if missing[cols[j]] else f"sd__{i}"
+        value = F.when(F.col(cols[j]).isNotNull(), F.col(cols[i])) if missing[cols[j]] else F.col(cols[i])
+        aggs[name] = F.stddev_samp(value).alias(name)
+        return F.col(name)
+
+    pairs = {}
     for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            aggs += [F.covar_samp(xa, xb).alias(f"cov__{i}__{cols.index(b)}"),
-                     F.stddev_samp(xa).alias(f"sda__{i}__{cols.index(b)}"),
-                     F.stddev_samp(xb).alias(f"sdb__{i}__{cols.index(b)}")]
-    row = df.agg(*aggs)
+        for j, b in enumerate(cols[:i + 1]):
+            pairs[i, j] = deviation(i, j), deviation(j, i)
+            if i != j:
+                aggs[f"cov__{i}__{j}"] = F.covar_samp(a, b).alias(f"cov__{i}__{j}")
+    row = df.agg(*aggs.values())
     cells = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo_i, hi_j = min(i, j), max(i, j)
-            cov, sda, sdb = (F.col(f"cov__{lo_i}__{hi_j}"), F.col(f"sda__{lo_i}__{hi_j}"),
-                             F.col(f"sdb__{lo_i}__{hi_j}"))
+            sda, sdb = pairs[max(i, j), min(i, j)]
             if i == j:
                 corr = F.when(sda > 0, F.lit(1.0))
             else:
                 # Rounding can push |corr| a hair above 1; clip, but keep NULL for constants.
-                ratio = F.try_divide(cov, sda * sdb)
+                ratio = F.try_divide(F.col(f"cov__{max(i, j)}__{min(i, j)}"), sda * sdb)
                 corr = F.when((sda > 0) & (sdb > 0), F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
     return row.select(F.inline(F.array(*cells)))

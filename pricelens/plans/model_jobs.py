@@ -241,8 +241,7 @@ def error_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, models: FittedModels) -> DataFrame:
     """The forest's impurity importance per feature (7 numbers held by the fitted model), ascending."""
-    values = models.forest.featureImportances.toArray().tolist()
-    rows = [(name, float(values[i]) if i < len(values) else 0.0) for i, name in enumerate(FEATURES)]
+    rows = list(zip(FEATURES, models.forest.importances(), strict=True))
     return with_position(spark.createDataFrame(rows, "feature string, importance double"), "importance", "feature")
 
 

@@ -19,13 +19,13 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
-    DecisionTreeRegressionModel, DecisionTreeRegressor, LinearRegression, LinearRegressionModel,
-    RandomForestRegressionModel, RandomForestRegressor,
+    DecisionTreeRegressionModel, DecisionTreeRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.draws import uniform_unit
+from pricelens.operators.forest import Forest, fit_in_parts, load_forest
 from pricelens.operators.ordering import cut_by_uniform_draw
 from pricelens.plans.preparation import CLEAN_TABLE_FORMAT, clean_listings
 from pricelens.plans.storage import inputs_fingerprint, path_exists, publish, touch, write_table
@@ -42,7 +42,7 @@ SPLIT_SEED = 42
 SPLIT_SALT = "split"
 TEST_FRACTION = 0.2
 # Changes whenever what a fitted set holds, or how it is computed, changes.
-FITTED_SET_FORMAT = 4
+FITTED_SET_FORMAT = 5
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,9 @@ class ModelParams:
     """Learner settings. Depth 30 is MLlib's limit and stands in for unlimited depth.
 
     A forest with two rows per leaf grows with its rows, so it is fitted on about
-    ``forest_fit_rows`` training rows, chosen by a keyed draw; the other models use all. MLlib's trees
-    depend on how rows are split over partitions and on the memory for split statistics, so both
-    are fixed here and don't follow the machine.
+    ``forest_fit_rows`` training rows, chosen by a keyed draw; the other models use all. Its trees are
+    fitted in ``forest_parts`` at a time. MLlib's trees depend on how rows are split over partitions and on
+    the memory for split statistics, so both follow from the rows and settings here, not from the machine.
     """
 
     tree_depth: int = 12
@@ -64,8 +64,10 @@ class ModelParams:
     forest_fit_rows: int = 50_000
     tree_bins: int = 256
     forest_bins: int = 32
+    forest_parts: int = 10
     fit_partitions: int = 8
-    split_memory_mb: int = 32
+    fit_partition_rows: int = 250_000
+    split_memory_mb: int = 64
     seed: int = 42
     test_fraction: float = TEST_FRACTION
     split_seed: int = SPLIT_SEED
@@ -164,7 +166,7 @@ class FittedModels:
     """Everything scoring needs, plus the predictions of every clean listing."""
     linear: LinearRegressionModel
     tree: DecisionTreeRegressionModel
-    forest: RandomForestRegressionModel
+    forest: Forest
     scaling: dict[str, tuple[float, float]]
     categories: DataFrame          # category, category_number, category_encoded
     predictions: DataFrame         # listing_id, model, split, label, prediction
@@ -184,8 +186,12 @@ def fit_linear(train: DataFrame, cols: list[str] = FEATURES) -> LinearRegression
 
 
 def in_fixed_order(train: DataFrame, params: ModelParams) -> DataFrame:
-    """The rows in the same partitions and order, however the files they come from are split."""
-    return train.repartition(params.fit_partitions, "listing_id").sortWithinPartitions("listing_id")
+    """The rows in the same partitions and order, however the files they come from are split.
+
+    There are ``fit_partitions``, and more where these would hold over ``fit_partition_rows`` rows.
+    """
+    partitions = max(params.fit_partitions, math.ceil(train.count() / params.fit_partition_rows))
+    return train.repartition(partitions, "listing_id").sortWithinPartitions("listing_id")
 
 
 def forest_rows(train: DataFrame, params: ModelParams) -> DataFrame:
@@ -203,15 +209,15 @@ def fit_tree(train: DataFrame, params: ModelParams, cols: list[str] = FEATURES)
                                  maxMemoryInMB=params.split_memory_mb).fit(data)
 
 
-def fit_forest(train: DataFrame, params: ModelParams, cols: list[str] = FEATURES) -> RandomForestRegressionModel:
+def fit_forest(train: DataFrame, params: ModelParams, cols: list[str] = FEATURES) -> Forest:
     """Mean of bootstrapped squared-error trees, trying a subset of the features per split."""
-    data = _vector(in_fixed_order(forest_rows(train, params), params), cols)
-    return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=params.forest_trees,
-                                 maxDepth=params.forest_depth, minInstancesPerNode=params.forest_min_leaf,
-                                 featureSubsetStrategy=params.forest_features, maxBins=params.forest_bins,
-                                 bootstrap=True, subsamplingRate=1.0, seed=params.seed, impurity="variance",
-                                 cacheNodeIds=True, checkpointInterval=10,
-                                 maxMemoryInMB=params.split_memory_mb).fit(data)
+    rows = forest_rows(train, params).repartition(1).sortWithinPartitions("listing_id")
+    learner = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=params.forest_trees,
+                                    maxDepth=params.forest_depth, minInstancesPerNode=params.forest_min_leaf,
+                                    featureSubsetStrategy=params.forest_features, maxBins=params.forest_bins,
+                                    bootstrap=True, subsamplingRate=1.0, seed=params.seed, impurity="variance",
+                                    cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=params.split_memory_mb)
+    return fit_in_parts(_vector(rows, cols).select("features", "label"), learner, params.forest_parts)
 
 
 PREDICTION_EXTRAS = ["rating", "rating_count", "category_encoded"]
@@ -228,8 +234,7 @@ def predict_all(features: DataFrame, scaling, linear, tree, forest, cols: list[s
     vectors = _vector(_vector(with_standardized(base, scaling), [f"z_{c}" for c in cols], "z_features"), cols)
     lin = linear.copy().setFeaturesCol("z_features").setPredictionCol("linear_regression")
     tree = tree.copy().setFeaturesCol("features").setPredictionCol("decision_tree")
-    forest = forest.copy().setFeaturesCol("features").setPredictionCol("random_forest")
-    scored = forest.transform(tree.transform(lin.transform(vectors)))
+    scored = forest.transform(tree.transform(lin.transform(vectors)), "features", "random_forest")
     wide = scored.select("listing_id", "split", "label", *PREDICTION_EXTRAS, *MODEL_NAMES)
     return wide.unpivot(["listing_id", "split", "label", *PREDICTION_EXTRAS], MODEL_NAMES, "model", "prediction") \
         .select("listing_id", "model", "split", "label", "prediction", *PREDICTION_EXTRAS)
@@ -267,7 +272,7 @@ def fit_models(spark: SparkSession, clean: DataFrame, folder: str, params: Model
         train.unpersist()
     linear.write().overwrite().save(f"{folder}/linear")
     tree.write().overwrite().save(f"{folder}/tree")
-    forest.write().overwrite().save(f"{folder}/forest")
+    forest.save(f"{folder}/forest")
     spark.createDataFrame([(c, m, s) for c, (m, s) in scaling.items()],
                           "feature string, mean double, sd double").write.mode("overwrite").parquet(
         f"{folder}/scaling")
@@ -282,7 +287,7 @@ def load_models(spark: SparkSession, folder: str, params: ModelParams) -> Fitted
     scaling = {c: scaling[c] for c in FEATURES}
     return FittedModels(
         LinearRegressionModel.load(f"{folder}/linear"), DecisionTreeRegressionModel.load(f"{folder}/tree"),
-        RandomForestRegressionModel.load(f"{folder}/forest"), scaling,
+        load_forest(f"{folder}/forest", min(params.forest_parts, params.forest_trees)), scaling,
         spark.read.parquet(f"{folder}/categories"), spark.read.parquet(f"{folder}/predictions"),
         spark.read.parquet(f"{folder}/features"), params)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +22,8 @@ from pricelens.plans.preparation import clean_listings
 from pricelens.plans.profile_jobs import (
     CORRELATED_COLUMNS, MISSING_CATEGORICAL, MISSING_NUMERIC, MISSING_SYNTHETIC, PRICE_BINS, RATING_BINS,
 )
-from pricelens.plans.storage import write_table
-from pricelens.session import fresh_work_path
+from pricelens.plans.storage import replace
+from pricelens.session import work_path
 from pricelens.sources.tables import LISTING_PRICES, read_table
 
 REPORT_TABLES = [
@@ -56,31 +60,34 @@ def report_tables(raw: DataFrame, clean: DataFrame, models: FittedModels) -> dic
 
 
 def write_report(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write every table to ``out_dir/<name>`` (replacing an earlier run) and return
-    (report_table, row_count) as read back from what was written."""
+    """Write every table to ``out_dir/<name>``, in the place of an earlier run's, and return
+    (report_table, row_count) as read back from what was written.
+
+    All tables are written beside ``out_dir`` first and then take its place together, so readers see one run's.
+    """
     spark = next(iter(tables.values())).sparkSession
-    counts = []
+    out_dir = out_dir.rstrip("/")
+    staging = f"{out_dir}.staging-{uuid.uuid4().hex[:12]}"
     for name, df in tables.items():
-        written = write_table(df, f"{out_dir.rstrip('/')}/{name}")
-        counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report_table"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return spark.createDataFrame(out.collect(), "report_table string, row_count bigint")
+        df.write.parquet(f"{staging}/{name}")
+    replace(spark, staging, out_dir)
+    counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.lit(name).alias("report_table"), F.count(F.lit(1)).alias("row_count"))
+              for name in tables]
+    return spark.createDataFrame(reduce(DataFrame.unionByName, counts).collect(), "report_table string, row_count bigint")
 
 
-def report_folder(spark: SparkSession) -> str:
-    return fresh_work_path(spark, "report")
+def report_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder that holds the report on the tables of ``data_dir``."""
+    return work_path(spark, "report", hashlib.sha256(data_dir.encode()).hexdigest()[:20])
 
 
 def listing_profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 16 report tables of the listings and model study; return what was written.
 
-    Every chart reads the written clean listings, so the preparation runs at
-    most once for all of them.
+    A rerun for the same ``data_dir`` replaces them. Every chart reads the written clean listings, so the
+    preparation runs at most once for all of them.
     """
     raw = read_table(spark, data_dir, LISTING_PRICES)
     clean = clean_listings(spark, data_dir)
     models = fitted_models(spark, data_dir)
-    return write_report(report_tables(raw, clean, models), report_folder(spark))
+    return write_report(report_tables(raw, clean, models), report_folder(spark, data_dir))

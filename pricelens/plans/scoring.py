@@ -41,8 +41,7 @@ def score_requests(validated: DataFrame, models: FittedModels) -> DataFrame:
     feats = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(feats)
     lin = models.linear.copy().setFeaturesCol("z_features").setPredictionCol("_p_lin")
     tree = models.tree.copy().setFeaturesCol("features").setPredictionCol("_p_tree")
-    forest = models.forest.copy().setFeaturesCol("features").setPredictionCol("_p_forest")
-    scored = forest.transform(tree.transform(lin.transform(feats)))
+    scored = models.forest.transform(tree.transform(lin.transform(feats)), "features", "_p_forest")
     valid = F.col("reject_reason").isNull()
 
     def floored(c: str) -> F.Column:

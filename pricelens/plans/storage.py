@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,3 +87,18 @@ def publish(spark: SparkSession, staging: str, final: str) -> bool:
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     return bool(fs.rename(src, dst))
+
+
+def replace(spark: SparkSession, staging: str, final: str) -> None:
+    """Put a fully written folder in the place of ``final``.
+
+    What was there before is moved beside it, to a name that starts with ``replaced-``, so jobs that still read
+    it can find it and its owner decides when it goes.
+    """
+    fs, dst = _fs_path(spark, final)
+    if fs.exists(dst):
+        _, aside = _fs_path(spark, f"{dst.getParent()}/replaced-{dst.getName()}-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(dst, aside):
+            raise OSError(f"cannot move {final} aside")
+    if not publish(spark, staging, final):
+        raise OSError(f"cannot put {staging} in the place of {final}")

@@ -47,7 +47,7 @@ def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
                   write_table(compare_models(models.predictions), f"{out}/model_evaluation")))
 
     report = write_report(report_tables(read_table(spark, data_dir, LISTING_PRICES), clean, models),
-                          report_folder(spark))
+                          report_folder(spark, data_dir))
     steps.append(("report", "report_tables", report))
 
     scored = write_table(score_requests(validate_requests(read_table(spark, data_dir, PRICE_REQUESTS)), models),

@@ -15,11 +15,10 @@ them the way a lenient CSV reader does:
   padded with NULL; empty fields and NA tokens become NULL; columns under
   blank header names are dropped.
 
-The running quote count is computed without ordering a whole file in one
-task: lines are cut into fixed-size blocks of consecutive line numbers, each
-block is summed, and a block's offset is the running sum of earlier blocks of
-the same file (a tiny table). Records are then grouped by their start line,
-so every record is assembled in parallel.
+No task orders a whole file. Lines are cut into fixed-size blocks of consecutive
+line numbers. From line numbers and quote counts alone, a first pass finds where
+the first record of each block starts. Cut at these lines instead, every piece of
+a file holds whole records, and each piece gets its lines' text in one shuffle.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import NA_TOKENS
+from pricelens.plans.storage import save_output
 
 # The export's header: 14 named columns and two blank names.
 FEED_HEADER = [
@@ -53,23 +53,25 @@ def _quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
 
 
-def _block_prefix(lines: DataFrame, value: str, combine: str, out: str, block_lines: int) -> DataFrame:
-    """Add ``out``: the running ``combine`` (sum or max) of ``value`` over the earlier lines of
-    the same file, excluding the current line, computed block by block."""
-    agg = F.sum if combine == "sum" else F.max
-    block = F.floor((F.col("line_number") - 1) / F.lit(block_lines)).cast("bigint")
-    lines = lines.withColumn("_block", block)
-    in_block = Window.partitionBy("source_file", "_block").orderBy("line_number")
-    local = lines.withColumn("_local", agg(value).over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
-    totals = lines.groupBy("source_file", "_block").agg(agg(value).alias("_block_total"))
-    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_before", agg("_block_total").over(earlier)).drop("_block_total")
-    joined = local.join(offsets, on=["source_file", "_block"], how="left")
-    if combine == "sum":
-        total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    else:
-        total = F.coalesce(F.col("_local"), F.col("_before"))
-    return joined.withColumn(out, total).drop("_block", "_local", "_before")
+def _block(block_lines: int) -> Column:
+    return F.floor((F.col("line_number") - 1) / F.lit(block_lines)).cast("bigint").alias("_block")
+
+
+def record_cuts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """(source_file, _block, _cut, _earlier) for every block of lines.
+
+    ``_cut`` is the line where the block's first record starts, NULL if an earlier record runs through the
+    whole block; ``_earlier`` the last block before it with such a line. No text leaves its task.
+    """
+    counts = lines.select("source_file", "line_number", _block(block_lines), _quote_count(F.col("line")).alias("_quotes"))
+    in_file = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("source_file", "_block").orderBy("line_number").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.groupBy("source_file", "_block").agg(F.sum("_quotes").alias("_total"))
+               .select("source_file", "_block", F.coalesce(F.sum("_total").over(in_file), F.lit(0)).alias("_before")))
+    outside = (F.col("_before") + F.coalesce(F.col("_local"), F.lit(0))) % 2 == 0
+    return (counts.withColumn("_local", F.sum("_quotes").over(in_block)).join(offsets, ["source_file", "_block"])
+            .groupBy("source_file", "_block").agg(F.min(F.when(outside, F.col("line_number"))).alias("_cut"))
+            .withColumn("_earlier", F.last(F.when(F.col("_cut").isNotNull(), F.col("_block")), ignorenulls=True).over(in_file)))
 
 
 def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -77,14 +79,17 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
 
     The header (line 1) and blank lines outside quotes are left out.
     """
-    base = lines.select("source_file", "line_number", "line", _quote_count(F.col("line")).alias("_quotes"))
-    with_parity = _block_prefix(base, "_quotes", "sum", "_quotes_before", block_lines)
-    starts = with_parity.withColumn(
-        "_start", F.when(F.col("_quotes_before") % 2 == 0, F.col("line_number")))
-    tagged = _block_prefix(starts, "_start", "max", "_prev_start", block_lines)
-    tagged = tagged.withColumn("record_line", F.coalesce(F.col("_start"), F.col("_prev_start")))
-    parts = tagged.where(F.col("record_line").isNotNull() & (F.col("record_line") > 1))
-    grouped = parts.groupBy("source_file", "record_line").agg(
+    # Written first, so that Spark knows its size and broadcasts it only if it is small.
+    cuts = save_output(record_cuts(lines, block_lines), "feed_cuts")
+    piece = F.when(F.col("line_number") >= F.col("_cut"), F.col("_block")).otherwise(F.col("_earlier"))
+    pieces = (lines.select("source_file", "line_number", "line", _block(block_lines)).join(cuts, ["source_file", "_block"])
+              .select("source_file", "line_number", "line", piece.alias("_piece")))
+    so_far = Window.partitionBy("source_file", "_piece").orderBy("line_number")
+    # A piece begins outside quotes, so its own quotes tell which lines do.
+    quotes_before = F.coalesce(F.sum(_quote_count(F.col("line"))).over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = pieces.withColumn("_start", F.when(quotes_before % 2 == 0, F.col("line_number")))
+    parts = starts.withColumn("record_line", F.max("_start").over(so_far)).where("record_line > 1")
+    grouped = parts.groupBy("source_file", "_piece", "record_line").agg(
         F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("_parts"))
     record = F.array_join(F.transform(F.col("_parts"), lambda p: p["line"]), "\n")
     return grouped.select("source_file", "record_line", record.alias("record")).where(F.col("record") != "")

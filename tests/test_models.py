@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from pricelens.operators.forest import fit_in_parts
 from pricelens.operators.requests import validate_requests
-from pricelens.plans.model_jobs import leakage_free_predictions
+from pricelens.plans.model_jobs import feature_importance, leakage_free_predictions
 from pricelens.plans.models import (
-    FEATURES, PRICE_DERIVED, ModelParams, fit_forest, fit_tree, fitted_models, forest_rows, held_out_count, train_test_split,
+    FEATURES, PRICE_DERIVED, ModelParams, fit_forest, fit_tree, fitted_models, forest_rows, held_out_count, in_fixed_order,
+    train_test_split,
 )
 from pricelens.plans.scoring import score_requests
 from pricelens.sources.tables import read_table
@@ -40,7 +46,7 @@ def test_fitted_models_obey_their_laws(spark, small_dir):
     tree = preds[preds.model == "decision_tree"]
     assert tree.prediction.nunique() <= 4096
 
-    importances = models.forest.featureImportances.toArray()
+    importances = np.array(models.forest.importances())
     assert len(importances) == len(FEATURES) and math.isclose(importances.sum(), 1.0) and (importances >= 0).all()
 
     # Least squares with an intercept, solved independently with numpy on the training rows.
@@ -78,7 +84,8 @@ def test_trees_do_not_depend_on_how_files_are_split(spark, scratch):
         rows.repartition(files).write.parquet(f"{scratch}/{files}")
         saved = spark.read.parquet(f"{scratch}/{files}")
         assert 1700 < forest_rows(saved, params).count() < 2300
-        found.append([(fit(saved, params).toDebugString.split("\n", 1)[1]) for fit in (fit_tree, fit_forest)])
+        fitted = [fit_tree(saved, params), *fit_forest(saved, params).parts]
+        found.append([model.toDebugString.split("\n", 1)[1] for model in fitted])
     assert found[0] == found[1]
 
 
@@ -89,3 +96,33 @@ def test_leakage_free_models_see_no_price_derived_feature(spark):
     found = leakage_free_predictions(rows, ModelParams(forest_trees=3, forest_depth=4)).toPandas()
     # The other features are constant, so each model can only say one thing.
     assert (found.groupby("model").prediction.agg(lambda p: p.max() - p.min()) < 1e-9).all() and len(found) == 1200
+
+
+def test_more_rows_are_fitted_in_more_partitions(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("listing_id"))
+    parts = [in_fixed_order(rows, ModelParams(fit_partition_rows=n)).rdd.getNumPartitions() for n in (10_000, 100, 20)]
+    assert parts == [8, 10, 50]
+
+
+def test_forest_is_the_mean_of_its_trees(spark):
+    rows = spark.range(500).select((F.col("id") % 10).cast("double").alias("a"),
+                                   (F.col("id") % 3).cast("double").alias("b"), (F.col("id") % 10 * 5 + F.col("id") % 3).cast("double").alias("label"))
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(rows).coalesce(1)
+    learner = RandomForestRegressor(featuresCol="x", numTrees=7, maxDepth=4, seed=3)
+    forest = fit_in_parts(data, learner, 3)
+    trees = [tree for part in forest.parts for tree in part.trees]
+    assert [part.getNumTrees for part in forest.parts] == [3, 2, 2] and len({tree.toDebugString.split("\n", 1)[1] for tree in trees}) > 3
+    for row in forest.transform(data, "x", "p").limit(20).collect():
+        assert row.p == pytest.approx(sum(tree.predict(row.x) for tree in trees) / 7)
+    assert sum(forest.importances()) == pytest.approx(1)
+
+
+def test_importances_carry_the_names_of_their_features(spark):
+    # Only the third feature says anything about the label, the fifth a little.
+    values = [(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1000)) / 10).alias(c) for i, c in enumerate(FEATURES)]
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("listing_id"), *values)
+    rows = rows.withColumn("label", F.col(FEATURES[2]) * 10 + F.col(FEATURES[4]))
+    forest = fit_forest(rows, ModelParams(forest_trees=6, forest_depth=6, forest_parts=2))
+    found = feature_importance(spark, SimpleNamespace(forest=forest)).orderBy("position").collect()
+    assert [r.position for r in found] == list(range(1, 8)) and [r.importance for r in found] == sorted(r.importance for r in found)
+    assert [r.feature for r in found][-2:] == [FEATURES[4], FEATURES[2]]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from pricelens.operators.profiling import histogram
+from pricelens.plans import report
 from pricelens.plans.audit_jobs import late_listing_observations_job
 from pricelens.plans.model_jobs import actual_vs_predicted, error_by_category, forest_residuals, sample_predictions
-from pricelens.plans.report import write_report
+from pricelens.plans.report import REPORT_TABLES, listing_profile_report_job, report_folder, write_report
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,18 @@ def test_results_of_earlier_runs_stay_readable(spark, small_dir, odd_dir):
     assert counts[0] == counts[2]
 
 
+def test_a_second_report_takes_the_place_of_the_first(spark, small_dir, monkeypatch):
+    folder = report_folder(spark, small_dir)
+    assert {r.report_table for r in listing_profile_report_job(spark, small_dir).collect()} == set(REPORT_TABLES)
+    first = spark.read.parquet(f"{folder}/price_histogram").inputFiles()
+    monkeypatch.setattr(report, "PRICE_BINS", 7)
+    again = {r.report_table: r.row_count for r in listing_profile_report_job(spark, small_dir).collect()}
+    local = folder.removeprefix("file://").removeprefix("file:")
+    assert sorted(os.listdir(local)) == sorted(REPORT_TABLES) and len(REPORT_TABLES) == 16
+    assert again["price_histogram"] == spark.read.parquet(f"{folder}/price_histogram").count() == 7
+    assert not set(first) & set(spark.read.parquet(f"{folder}/price_histogram").inputFiles())
+
+
 def test_report_counts_what_it_wrote(spark, predictions, scratch):
-    report = write_report({"all": predictions, "residuals": forest_residuals(predictions)}, scratch + "/report")
-    assert {r.report_table: r.row_count for r in report.collect()} == {"all": 5, "residuals": 2}
+    written = write_report({"all": predictions, "residuals": forest_residuals(predictions)}, scratch + "/report")
+    assert {r.report_table: r.row_count for r in written.collect()} == {"all": 5, "residuals": 2}
