@@ -68,11 +68,15 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
     return counts.where(F.col("copies") > 1)
 
 
-def latest_seen(date_seen: F.Column) -> F.Column:
-    """The latest well-formed instant of a comma-separated list; malformed parts are ignored."""
+def seen_instants(date_seen: F.Column) -> F.Column:
+    """The well-formed instants of a comma-separated list; malformed parts are ignored."""
     parts = F.filter(F.split(date_seen, ","), lambda p: p.rlike(INSTANT_PATTERN))
     instants = F.transform(parts, lambda p: F.try_to_timestamp(p, F.lit(INSTANT_FORMAT)))
-    return F.array_max(F.filter(instants, lambda t: t.isNotNull()))
+    return F.filter(instants, lambda t: t.isNotNull())
+
+
+def latest_seen(date_seen: F.Column) -> F.Column:
+    return F.array_max(seen_instants(date_seen))
 
 
 def late_observations(raw: DataFrame, max_lag_hours: float = 7 * 24.0) -> DataFrame:

@@ -14,14 +14,19 @@ def append_new(rows: DataFrame, table: str, keys: list[str], part: str) -> list:
     that ``rows`` touch are read. However late a row arrives, and whether or not a micro-batch
     is written again after a stop, each key ends up in the table once.
     """
-    fresh = rows.dropDuplicates(keys)
-    touched = [r[0] for r in fresh.select(part).distinct().collect()]
-    if touched:
-        if path_exists(rows.sparkSession, table):
-            known = rows.sparkSession.read.schema(rows.schema).parquet(table)
-            fresh = fresh.join(known.where(known[part].isin(touched)).select(keys), keys, "left_anti")
-        fresh.write.mode("append").partitionBy(part).parquet(table)
-    return touched
+    # Read more than once, so the batch is computed once and kept meanwhile.
+    fresh = rows.dropDuplicates(keys).persist()
+    try:
+        touched = [r[0] for r in fresh.select(part).distinct().collect()]
+        if touched:
+            new = fresh
+            if path_exists(rows.sparkSession, table):
+                known = rows.sparkSession.read.schema(rows.schema).parquet(table)
+                new = fresh.join(known.where(known[part].isin(touched)).select(keys), keys, "left_anti")
+            new.write.mode("append").partitionBy(part).parquet(table)
+        return touched
+    finally:
+        fresh.unpersist()
 
 
 def written(spark: SparkSession, table: str, columns: str) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from pricelens.plans import audit_jobs, ingest_jobs, listing_jobs, model_jobs, profile_jobs, scoring
+from pricelens.plans import audit_jobs, ingest_jobs, listing_jobs, model_jobs, price_jobs, profile_jobs, scoring
 from pricelens.streaming import listings as listing_streams
+from pricelens.streaming import prices as price_streams
 
 from .conftest import run_duckdb
 from .frames import assert_same_rows
 
 CASES = [
+    ("maintain_price_history", price_streams.maintain_price_history_job, price_streams.MAINTAIN_PRICE_HISTORY_SQL),
+    ("current_price_competition", price_jobs.current_price_competition_job, price_jobs.CURRENT_PRICE_COMPETITION_SQL),
     ("drop_unnamed_columns", listing_jobs.drop_unnamed_columns_job, listing_jobs.DROP_UNNAMED_COLUMNS_SQL),
     ("parse_listing_fields", listing_jobs.parse_listing_fields_job, listing_jobs.PARSE_LISTING_FIELDS_SQL),
     ("listing_discount_percentage", listing_jobs.listing_discount_percentage_job,
