@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.draws import uniform_unit
+from pricelens.operators.dependence import partial_dependence
 from pricelens.operators.evaluation import compare_models, regression_metrics
 from pricelens.operators.profiling import histogram, with_position
+from pricelens.plans.forecasts import forecast_models
 from pricelens.plans.models import (
-    FEATURES, PRICE_DERIVED, FittedModels, ModelParams, assemble_price_features, category_codes, encode_categories,
-    fit_forest, fit_linear, fit_tree, fitted_models, predict_all, scaling_stats, standardize, train_test_split,
+    FEATURES, FittedModels, ModelParams, assemble_price_features, category_codes, encode_categories, fitted_models, scaling_stats,
+    standardize, train_test_split,
 )
 from pricelens.plans.preparation import CLEAN_LISTINGS_SQL, clean_listings
 from pricelens.plans.storage import save_output
@@ -164,27 +164,11 @@ def train_price_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_output(compare_models(models.predictions), "model_evaluation")
 
 
-def leakage_free_predictions(features: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
-    """Predictions of the three models refit without the features that are computed from the selling price.
-
-    ``features`` has listing_id, split, label and the model features.
-    """
-    cols = [c for c in FEATURES if c not in PRICE_DERIVED]
-    params = replace(params, forest_features="4")
-    scaling = scaling_stats(features, cols)
-    train = features.where(F.col("split") == "train").cache()
-    try:
-        linear = fit_linear(standardize(train, scaling), cols)
-        tree, forest = fit_tree(train, params, cols), fit_forest(train, params, cols)
-    finally:
-        train.unpersist()
-    return predict_all(features, scaling, linear, tree, forest, cols)
-
-
 def leakage_free_price_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the models forecast selling prices that no feature gives away; compare compare_price_models."""
     features = fitted_models(spark, data_dir).features
-    return compare_models(save_output(leakage_free_predictions(features), "leakage_free_predictions"))
+    predictions = forecast_models(spark, data_dir).predict(features)
+    return compare_models(save_output(predictions, "leakage_free_predictions"))
 
 
 def forest_residuals(predictions: DataFrame) -> DataFrame:
@@ -250,6 +234,12 @@ def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFra
     return feature_importance(spark, fitted_models(spark, data_dir))
 
 
+def forest_partial_dependence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's mean prediction as each feature sweeps its range; the leaking features move it most."""
+    models = fitted_models(spark, data_dir)
+    return save_output(partial_dependence(models.features, models.forest, FEATURES, "category_encoded"), "partial_dependence")
+
+
 def sample_predictions(predictions: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """A repeatable uniform sample of n forest test rows without replacement.
 

@@ -46,6 +46,8 @@ CLEAN_COLUMNS = [
     "availability", "is_sale", "brand", "product_name", "categories_raw", "category_clean",
     "rating", "rating_count", "log_actual_price", "price_disc_ratio",
 ]
+# Raw columns that the written clean table also holds, as they are.
+LANDING_COLUMNS = ["id", "ingested_at"]
 
 
 class ListingInputs:
@@ -137,22 +139,25 @@ RATING_COLUMNS = PRICE_COLUMNS + ["prices_condition"]
 MODEL_COLUMNS = PRICE_COLUMNS + ["categories", "prices_condition"]
 
 
-def prepare_listings(inputs: ListingInputs, seed: int = SEED, raw_columns: list[str] | None = None) -> DataFrame:
+def prepare_listings(inputs: ListingInputs, seed: int = SEED, raw_columns: list[str] | None = None,
+                     kept: list[str] | None = None) -> DataFrame:
     """The clean listings table (columns ``CLEAN_COLUMNS``), one row per surviving observation.
 
     ``raw_columns`` limits the raw columns read (the prices are always read);
     the clean columns derived from the others are then left out. Rows and the
-    remaining values are the same, and the copy numbering shuffles less.
+    remaining values are the same, and the copy numbering shuffles less. ``kept`` names raw columns to
+    keep as they are.
     """
-    cols = None if raw_columns is None else list(dict.fromkeys(PRICE_COLUMNS + list(raw_columns)))
+    kept = kept or []
+    cols = list(dict.fromkeys([*PRICE_COLUMNS, *(PREPARED_RAW_COLUMNS if raw_columns is None else raw_columns), *kept]))
     rows = rated_listings(inputs, seed, cols)
     q_low, q_high = trim_bounds(inputs.raw)
     clean = with_derived_features(trim_outliers(filter_valid_prices(rows), q_low, q_high))
-    return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns])
+    return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns], *kept)
 
 
 # Changes whenever what the clean table holds, or how it is computed, changes.
-CLEAN_TABLE_FORMAT = 1
+CLEAN_TABLE_FORMAT = 2
 
 
 def clean_table_folder(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
@@ -170,10 +175,15 @@ def clean_listings(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     Reading the written table also cuts the lineage, so a lost executor costs a
     re-read, not a re-preparation.
     """
+    return landed_listings(spark, data_dir, seed).select(CLEAN_COLUMNS)
+
+
+def landed_listings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The clean listings with their product and the time at which they landed."""
     folder = clean_table_folder(spark, data_dir, seed)
     if not path_exists(spark, f"{folder}/_COMPLETE"):
         staging = f"{folder}.staging-{uuid.uuid4().hex[:12]}"
-        prepare_listings(load_inputs(spark, data_dir), seed).write.parquet(f"{staging}/table")
+        prepare_listings(load_inputs(spark, data_dir), seed, kept=LANDING_COLUMNS).write.parquet(f"{staging}/table")
         touch(spark, f"{staging}/_COMPLETE")
         publish(spark, staging, folder)
     return spark.read.parquet(f"{folder}/table")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.forest import fit_in_parts
 from pricelens.operators.requests import validate_requests
-from pricelens.plans.model_jobs import feature_importance, leakage_free_predictions
+from pricelens.plans.forecasts import fit_forecasts
+from pricelens.plans.model_jobs import feature_importance
 from pricelens.plans.models import (
     FEATURES, PRICE_DERIVED, ModelParams, fit_forest, fit_tree, fitted_models, forest_rows, held_out_count, in_fixed_order,
     train_test_split,
@@ -93,7 +94,7 @@ def test_leakage_free_models_see_no_price_derived_feature(spark):
     rows = spark.range(400).select(F.concat(F.lit("f:"), "id").alias("listing_id"), F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"),
                                    (F.col("id") % 7).cast("double").alias("label"),
                                    *[(F.lit(1.0) if c not in PRICE_DERIVED else (F.col("id") % 7).cast("double")).alias(c) for c in FEATURES])
-    found = leakage_free_predictions(rows, ModelParams(forest_trees=3, forest_depth=4)).toPandas()
+    found = fit_forecasts(rows, ModelParams(forest_trees=3, forest_depth=4)).predict(rows).toPandas()
     # The other features are constant, so each model can only say one thing.
     assert (found.groupby("model").prediction.agg(lambda p: p.max() - p.min()) < 1e-9).all() and len(found) == 1200
 
