@@ -62,9 +62,10 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3)
     """The documents of the mix with all their columns, repeated as often as they are taken."""
     sources = plan_sources(sized(docs), weights, most).select(
         F.struct(F.col("source").alias("of"), "whole", "threshold").alias("mix"))
-    rows = docs.alias("docs").join(sources, F.col("docs.source").eqNullSafe(F.col("mix.of")))
-    times = F.col("mix.whole") + F.when(place("docs.doc_id") < F.col("mix.threshold"), 1).otherwise(0)
-    return rows.withColumn("mix", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("docs.*")
+    # As one column, a row can't clash with the plan, whatever the columns of ``docs`` are called.
+    rows = docs.select(F.struct("*").alias("row")).join(sources, F.col("row.source").eqNullSafe(F.col("mix.of")))
+    times = F.col("mix.whole") + F.when(place("row.doc_id") < F.col("mix.threshold"), 1).otherwise(0)
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")
 
 
 def _targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pricelens.llm import license_scan, mixing, topk_search
+from pricelens.llm import license_scan, line_dedup, mixing, topk_search
 
 
 @pytest.mark.parametrize("scale", [1, 1e6])
@@ -89,3 +92,22 @@ def test_stages_take_odd_and_empty_tables(spark, small_dir, name, stage):
     assert stage(spark, docs, small_dir).columns == docs.columns
     stage(spark, docs, small_dir).collect()
     assert stage(spark, docs.where("false"), small_dir).count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark, small_dir):
+    names = ["found", "mix", "row", "hub", "train", "block"]
+    docs = spark.createDataFrame([(i, f"Some words of a text with the number {i}\nshared line\n{'and more ' * i}", "en", "s", i) for i in range(60)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.select("*", *[F.lit(name).alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, small_dir)
+        assert kept.columns == docs.columns and all(r[name] == name for r in kept.collect() for name in names)
+
+
+def test_lines_of_a_long_document_are_removed_in_linear_time(spark, monkeypatch):
+    text = "\n".join(f"line {i}" for i in range(400_000))
+    odd = spark.range(400_000).where("id % 2 = 1").agg(F.sort_array(F.collect_list(F.col("id").cast("int"))).alias("repeated_lines"))
+    monkeypatch.setattr(line_dedup, "repeated_by_document", lambda docs, percent: odd.selectExpr("1L AS doc_id", "400000L AS n_lines", "repeated_lines"))
+    began = time.monotonic()
+    kept = line_dedup.without_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+    assert kept == "\n".join(f"line {i}" for i in range(0, 400_000, 2)) and time.monotonic() - began < 30
