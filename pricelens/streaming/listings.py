@@ -94,12 +94,13 @@ def daily_prices(clean: DataFrame) -> DataFrame:
 
 
 def start_category_daily_prices(spark: SparkSession, source: DataFrame, rules: list[KeywordRule], table: str,
-                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                                checkpoint: str, available_now: bool = True,
+                                figures: Callable[[DataFrame], DataFrame] = daily_prices) -> StreamingQuery:
     """Keep the daily figures up to date in the folder ``table``.
 
     The clean observations are kept by landing day. Each micro-batch adds its new ones, computes the
     days it touches afresh and appends their figures, marked with its number; ``daily_figures``
-    reads the latest of each day.
+    reads the latest of each day. ``figures`` computes one row per category_clean and day.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -107,15 +108,15 @@ def start_category_daily_prices(spark: SparkSession, source: DataFrame, rules: l
         days = append_new(clean, f"{table}/observations", SOURCE_KEY, "day")
         if days:
             kept = batch.sparkSession.read.schema(clean.schema).parquet(f"{table}/observations")
-            (daily_prices(kept.where(kept["day"].isin(days))).withColumn("batch", F.lit(batch_id).cast("long"))
+            (figures(kept.where(kept["day"].isin(days))).withColumn("batch", F.lit(batch_id).cast("long"))
              .write.mode("append").parquet(f"{table}/figures"))
 
     return run_batches(source, publish, checkpoint, available_now)
 
 
-def daily_figures(spark: SparkSession, table: str) -> DataFrame:
+def daily_figures(spark: SparkSession, table: str, schema: str = DAILY_SCHEMA) -> DataFrame:
     """The latest figures per category and day that ``start_category_daily_prices`` has written to ``table``."""
-    figures = written(spark, f"{table}/figures", f"{DAILY_SCHEMA}, batch long")
+    figures = written(spark, f"{table}/figures", f"{schema}, batch long")
     values = [c for c in figures.columns if c not in ("category_clean", "day", "batch")]
     return (figures.groupBy("category_clean", "day").agg(F.max_by(F.struct(*values), "batch").alias("latest"))
             .select("category_clean", "day", "latest.*"))
