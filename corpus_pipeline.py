@@ -6,7 +6,6 @@ Each stage takes the documents that the one before kept, and its result is writt
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.llm import decontamination, language_id, line_dedup, mixing, ngram_join
 from pricelens.llm.storage import stored
