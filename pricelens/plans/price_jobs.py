@@ -1,10 +1,16 @@
-"""Jobs on shops' current prices."""
+"""Jobs on current prices: shops' next to each other, and requests next to the market."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.operators.market import latest_comparable
 from pricelens.operators.price_history import price_competition, price_history
+from pricelens.operators.requests import resolve_categories
+from pricelens.plans.listing_jobs import DISTINCT_CATEGORIES_SQL, distinct_categories
+from pricelens.plans.preparation import CLEAN_LISTINGS_SQL, PARSED_LISTINGS_SQL, clean_listings, landed_listings
+from pricelens.plans.scoring import VALIDATE_PRICE_REQUESTS_SQL, valid_requests
+from pricelens.plans.storage import save_output
 from pricelens.sources.tables import LISTING_PRICES, read_table
 from pricelens.streaming.prices import MAINTAIN_PRICE_HISTORY_SQL
 
@@ -22,3 +28,27 @@ FROM o a LEFT JOIN o b ON a.id = b.id AND a.merchant <> b.merchant
   AND a.condition IS NOT DISTINCT FROM b.condition AND a.currency IS NOT DISTINCT FROM b.currency
 GROUP BY ALL
 """
+
+
+def request_market_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest comparable listing known when a request came in sold for, beside each valid request."""
+    valid = valid_requests(spark, data_dir).dropDuplicates(["request_id"])
+    requests = save_output(resolve_categories(valid, distinct_categories(clean_listings(spark, data_dir)))
+                           .select("request_id", "category", "actual_price", "submitted_at"), "market_requests")
+    market = latest_comparable(requests, landed_listings(spark, data_dir))
+    return (requests.join(market, "request_id", "left")
+            .select("request_id", "category", "submitted_at", "market_price", "market_listing_id", "known_at"))
+
+
+REQUEST_MARKET_PRICE_SQL = f"""
+WITH labels AS ({DISTINCT_CATEGORIES_SQL}),
+valid AS (SELECT DISTINCT v.request_id, v.actual_price AS p, r.submitted_at, l.category
+          FROM ({VALIDATE_PRICE_REQUESTS_SQL}) v JOIN price_requests r USING (request_id)
+          LEFT JOIN labels l ON l.category_number = least(v.category_number, (SELECT max(category_number) FROM labels))
+          WHERE v.reject_reason IS NULL),
+clean AS (SELECT c.*, p.ingested_at FROM ({CLEAN_LISTINGS_SQL}) c JOIN ({PARSED_LISTINGS_SQL}) p USING (listing_id))
+SELECT v.request_id, v.category, v.submitted_at, c.discounted_price AS market_price, c.listing_id AS market_listing_id, c.ingested_at AS known_at
+FROM valid v LEFT JOIN clean c ON c.category_clean = v.category AND c.ingested_at <= v.submitted_at
+  AND c.actual_price BETWEEN v.p * CAST(0.9 AS DOUBLE) AND v.p * CAST(1.1 AS DOUBLE)
+QUALIFY row_number() OVER (PARTITION BY v.request_id ORDER BY c.ingested_at DESC NULLS LAST, abs(c.actual_price - v.p), c.discounted_price, c.listing_id) = 1
+"""

@@ -87,14 +87,14 @@ FROM ({_PARSED_REQUESTS_SQL}) p
 """
 
 
-def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, data_dir, PRICE_REQUESTS)).where(F.col("reject_reason").isNull())
 
 
 def resolve_request_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's category label and model code."""
     models_categories = _clean_categories(spark, data_dir)
-    resolved = resolve_categories(_valid_requests(spark, data_dir), models_categories)
+    resolved = resolve_categories(valid_requests(spark, data_dir), models_categories)
     return resolved.select("request_id", "category_number", "category", "category_encoded")
 
 
@@ -104,7 +104,7 @@ def _clean_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formula_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selling price implied by list price and discount, for each valid request."""
-    valid = _valid_requests(spark, data_dir)
+    valid = valid_requests(spark, data_dir)
     return valid.select("request_id", "actual_price", "discount_percentage",
                         formula_price("actual_price", "discount_percentage").alias("formula_price"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 LISTING_PRICES = "listing_prices"
 LISTING_FEED_LINES = "listing_feed_lines"
 PRICE_REQUESTS = "price_requests"
+PRODUCT_REVIEWS = "product_reviews"
 CATEGORY_RULES = "category_rules"
 CONDITION_RATINGS = "condition_ratings"
 

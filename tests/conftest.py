@@ -11,7 +11,7 @@ import pytest
 
 from pricelens.session import WORKSPACE_CONF, build_session
 
-TABLES = ["listing_prices", "listing_feed_lines", "price_requests", "category_rules", "condition_ratings"]
+TABLES = ["listing_prices", "listing_feed_lines", "price_requests", "product_reviews", "category_rules", "condition_ratings"]
 
 
 def data_root() -> str:
