@@ -29,26 +29,30 @@ FORECAST_FEATURES = [c for c in FEATURES if c not in PRICE_DERIVED]
 
 
 class ForecastModels(NamedTuple):
-    """The three price models over FORECAST_FEATURES, and the scaling of the linear one."""
+    """The three price models over ``columns``, and the scaling of the linear one."""
 
     scaling: dict[str, tuple[float, float]]
     linear: LinearRegressionModel
     tree: DecisionTreeRegressionModel
     forest: Forest
+    columns: list[str] = FORECAST_FEATURES
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Predictions in long form, as ``predict_all`` gives them."""
-        return predict_all(features, self.scaling, self.linear, self.tree, self.forest, FORECAST_FEATURES)
+        return predict_all(features, self.scaling, self.linear, self.tree, self.forest, self.columns)
 
 
-def fit_forecasts(features: DataFrame, params: ModelParams = ModelParams()) -> ForecastModels:
-    """Fit the three models on the training rows of ``features`` (listing_id, split, label and the model features)."""
-    params = replace(params, forest_features="4")
-    scaling = scaling_stats(features, FORECAST_FEATURES)
+def fit_forecasts(features: DataFrame, params: ModelParams = ModelParams(), columns: list[str] = FORECAST_FEATURES) -> ForecastModels:
+    """Fit the three models to ``columns`` of the training rows of ``features`` (listing_id, split, label and the model features).
+
+    The forest tries all columns but one at each split.
+    """
+    params = replace(params, forest_features=str(len(columns) - 1))
+    scaling = scaling_stats(features, columns)
     train = features.where(F.col("split") == "train").cache()
     try:
-        return ForecastModels(scaling, fit_linear(standardize(train, scaling), FORECAST_FEATURES),
-                              fit_tree(train, params, FORECAST_FEATURES), fit_forest(train, params, FORECAST_FEATURES))
+        return ForecastModels(scaling, fit_linear(standardize(train, scaling), columns),
+                              fit_tree(train, params, columns), fit_forest(train, params, columns), columns)
     finally:
         train.unpersist()
 
@@ -72,12 +76,16 @@ def forecast_models(spark: SparkSession, data_dir: str, params: ModelParams | No
                           load_forest(f"{folder}/forest", min(params.forest_parts, params.forest_trees)))
 
 
-def landing_month() -> F.Column:
-    """The first day of the UTC calendar month in which a row landed."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / F.lit(86400)).cast("int"))
+def first_of_month(instant: str) -> F.Column:
+    """The first day of an instant's UTC calendar month."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
     return F.trunc(day, "month")
 
 
+def landing_month() -> F.Column:
+    return first_of_month("ingested_at")
+
+
 def monthly_backtest(listings: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
     """(month, model, train_rows, test_rows, mae, rmse, mape_pct) for every month of clean listings but the first.
 
@@ -112,7 +120,7 @@ def unpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Categories that no clean listing has have no code.
     """
-    rated = rated_listings(load_inputs(spark, data_dir), raw_columns=[*MODEL_COLUMNS, "id"])
+    rated = rated_listings(load_inputs(spark, data_dir), raw_columns=[*MODEL_COLUMNS, "id", "ingested_at"])
     missing = with_derived_features(rated.where(F.col("discounted_price").isNull() & (F.col("actual_price") > 0)))
     return encode_categories(missing, category_codes(clean_listings(spark, data_dir)))
 

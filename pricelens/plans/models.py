@@ -174,13 +174,13 @@ class FittedModels:
     params: ModelParams = field(default_factory=ModelParams)
 
 
-def _vector(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
+def feature_vector(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 
 
 def fit_linear(train: DataFrame, cols: list[str] = FEATURES) -> LinearRegressionModel:
     """Ordinary least squares with an intercept and no penalty, on standardized features."""
-    data = _vector(train, [f"z_{c}" for c in cols])
+    data = feature_vector(train, [f"z_{c}" for c in cols])
     return LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True).fit(data)
 
@@ -202,7 +202,7 @@ def forest_rows(train: DataFrame, params: ModelParams) -> DataFrame:
 
 def fit_tree(train: DataFrame, params: ModelParams, cols: list[str] = FEATURES) -> DecisionTreeRegressionModel:
     """A squared-error regression tree on the unscaled features."""
-    data = _vector(in_fixed_order(train, params), cols)
+    data = feature_vector(in_fixed_order(train, params), cols)
     return DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=params.tree_depth,
                                  minInstancesPerNode=params.tree_min_leaf, maxBins=params.tree_bins,
                                  seed=params.seed, impurity="variance",
@@ -217,7 +217,7 @@ def fit_forest(train: DataFrame, params: ModelParams, cols: list[str] = FEATURES
                                     featureSubsetStrategy=params.forest_features, maxBins=params.forest_bins,
                                     bootstrap=True, subsamplingRate=1.0, seed=params.seed, impurity="variance",
                                     cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=params.split_memory_mb)
-    return fit_in_parts(_vector(rows, cols).select("features", "label"), learner, params.forest_parts)
+    return fit_in_parts(feature_vector(rows, cols).select("features", "label"), learner, params.forest_parts)
 
 
 PREDICTION_EXTRAS = ["rating", "rating_count", "category_encoded"]
@@ -231,7 +231,7 @@ def predict_all(features: DataFrame, scaling, linear, tree, forest, cols: list[s
     category code, so reports need no join back to the features.
     """
     base = features.select("listing_id", "split", "label", *FEATURES)
-    vectors = _vector(_vector(with_standardized(base, scaling), [f"z_{c}" for c in cols], "z_features"), cols)
+    vectors = feature_vector(feature_vector(with_standardized(base, scaling), [f"z_{c}" for c in cols], "z_features"), cols)
     lin = linear.copy().setFeaturesCol("z_features").setPredictionCol("linear_regression")
     tree = tree.copy().setFeaturesCol("features").setPredictionCol("decision_tree")
     scored = forest.transform(tree.transform(lin.transform(vectors)), "features", "random_forest")

@@ -14,6 +14,7 @@ from .frames import assert_same_rows
 
 CASES = [
     ("stream_price_drops", drop_streams.stream_price_drops_job, drop_streams.STREAM_PRICE_DROPS_SQL),
+    ("request_drift", price_jobs.request_drift_job, price_jobs.REQUEST_DRIFT_SQL),
     ("rate_listings", review_jobs.rate_listings_job, review_jobs.RATE_LISTINGS_SQL),
     ("request_market_price", price_jobs.request_market_price_job, price_jobs.REQUEST_MARKET_PRICE_SQL),
     ("maintain_price_history", price_streams.maintain_price_history_job, price_streams.MAINTAIN_PRICE_HISTORY_SQL),
@@ -75,7 +76,7 @@ CASES = [
 
 
 # The odd tables (nulls, repeated rows and keys) run through the jobs with the most edge handling.
-ODD_CASES = {"stream_price_drops", "rate_listings", "request_market_price", "parse_listing_fields", "brand_price_summary", "merchant_price_dispersion", "price_percentile_rank", "prepare_listings", "rejected_listings",
+ODD_CASES = {"request_drift", "stream_price_drops", "rate_listings", "request_market_price", "parse_listing_fields", "brand_price_summary", "merchant_price_dispersion", "price_percentile_rank", "prepare_listings", "rejected_listings",
              "category_box_stats", "price_histogram", "category_rule_coverage", "repeated_listing_rows",
              "late_listing_observations", "validate_price_requests", "request_rejection_summary",
              "product_price_span", "stream_clean_listings", "train_test_split"}
