@@ -30,6 +30,17 @@ STATEMENTS = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
 }
+#: (SPDX identifier, name): what lines call the licenses. Every SPDX identifier that is known here is a name too.
+NAMES = [
+    ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache 2.0 License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("GPL-2.0-only", "GNU GPL, version 2, license"), ("GPL-2.0-only", "GPL-2.0 license"), ("GPL-2.0-only", "GPLv2 license"),
+    ("GPL-3.0-only", "GNU GPL, version 3, license"), ("GPL-3.0-only", "GPL-3.0 license"), ("GPL-3.0-only", "GPLv3 license"),
+    ("ISC", "ISC License"), ("MIT", "MIT License"), ("MPL-2.0", "Mozilla Public License 2.0"),
+]
+#: Words that say that something has a license, but not which one. They don't count when lines are compared.
+FRAME = frozenset(b"""a and are as available be by code conditions distributed file governed identifier in is it library licensed of on package program
+project provided published released software source spdx terms the these this under use used work you""".split())
 _GNU = "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
 _GNU_TEXT = "GNU {} Version {} Copyright (C) {} Free Software Foundation, Inc."
 _CC = ("Creative Commons {0} 4.0 International Public License By exercising the Licensed Rights (defined below), You accept and agree to be bound "
@@ -73,13 +84,23 @@ def terms(line: bytes) -> list[bytes]:
     return TERM.findall(line.lower())
 
 
+def naming(line: bytes) -> list[bytes]:
+    """The words of a line that can name a license."""
+    return [t for t in terms(line) if t not in FRAME]
+
+
+def numbers(found: list[bytes]) -> set[bytes]:
+    return {t for t in found if t.isdigit()}
+
+
 class Statements:
     """TF-IDF vectors of the statements. Words that no statement has count as the rarest."""
 
-    def __init__(self, statements: dict[str, str], files: int, having: dict[bytes, int]):
+    def __init__(self, statements: list[tuple[str, str]], files: int, having: dict[bytes, int]):
         self.rarest = math.log(1 + files)
         self.idf = {t: math.log((1 + files) / (1 + n)) + 1e-9 for t, n in having.items()}
-        self.vectors = {name: self._unit(terms(text.encode())) for name, text in statements.items()}
+        named = [(name, naming(text.encode())) for name, text in statements]
+        self.vectors = [(name, numbers(found), self._unit(found)) for name, found in named]
         # A line without one of a statement's words can't be like it.
         self.telling = set(self.idf)
 
@@ -89,16 +110,22 @@ class Statements:
         return {t: v / length for t, v in vector.items()}
 
     def best(self, text: bytes | None) -> tuple[str | None, float]:
-        """The statement most like any line of a whole text, and their cosine."""
-        best = (None, 0.0)
-        for line in set((text or b"").split(b"\n")):
-            found = terms(line)
+        """The statement most like any line of a whole text, and their cosine.
+
+        A line only states a license if it has a word for it (licensed, license, licence), doesn't say "not" and has the
+        statement's numbers, as other versions are other licenses.
+        """
+        best, text = (None, 0.0), (text or b"").lower()
+        if b"licen" not in text:
+            return best
+        for line in {line for line in text.split(b"\n") if b"licen" in line}:
+            found = naming(line.replace(b"licence", b"license"))
             # Half of a line's words at least are a statement's wherever the cosine is high.
-            if not found or 2 * sum(t in self.telling for t in found) < len(found):
+            if not found or b"not" in found or 2 * sum(t in self.telling for t in found) < len(found):
                 continue
-            own = self._unit(found)
-            for name, vector in self.vectors.items():
-                cosine = sum(v * own.get(t, 0.0) for t, v in vector.items())
+            own, versions = self._unit(found), numbers(found)
+            for name, version, vector in self.vectors:
+                cosine = sum(v * own.get(t, 0.0) for t, v in vector.items()) if version == versions else 0.0
                 if cosine > best[1]:
                     best = (name, cosine)
         return best
@@ -108,7 +135,7 @@ class Passages(Statements):
     """TF-IDF vectors of passages, which are looked for wherever their first three words stand, however lines are wrapped."""
 
     def __init__(self, passages: list[tuple[str, str]], files: int, having: dict[bytes, int]):
-        super().__init__({}, files, having)
+        super().__init__([], files, having)
         self.starting: dict[tuple[bytes, ...], list] = {}
         for name, text in passages:
             found = terms(text.encode())
@@ -138,13 +165,15 @@ def licenses(files: DataFrame, statements: dict[str, str] = STATEMENTS, least: f
     directory has several license files, the first by name counts. NULL texts state nothing and NULL paths
     inherit nothing. Other columns are not read.
     """
-    stating = {t for s in statements.values() for t in terms(s.encode())}
+    known_names = {name for name, _ in [*statements.items(), *NAMES, *PASSAGES]}
+    stated = [*statements.items(), *NAMES, *((name, f"{name} license") for name in sorted(known_names))]
+    stating = {t for _, text in stated for t in naming(text.encode())}
     wanted = sorted(stating.union(*(terms(text.encode()) for _, text in PASSAGES)))
     having = _files_having(files, wanted)
     count = having.pop(None)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Statements(statements, count, {t: n for t, n in having.items() if t in stating}), Passages(PASSAGES, count, having)
+        known = Statements(stated, count, {t: n for t, n in having.items() if t in stating}), Passages(PASSAGES, count, having)
         for batch in batches:
             found = [max((k.best(text) for k in known), key=lambda found: found[1]) for text in texts(batch["text"])]
             found = [(name, cosine) if cosine >= least else (None, None) for name, cosine in found]

@@ -68,6 +68,20 @@ The above copyright notice and this permission notice shall be included in all\n
     assert found == {"m/LICENSE": "MIT", "m/a.py": "MIT", "g.py": "GPL-3.0-or-later", "l.py": "LGPL-3.0-or-later", "t/COPYING": "GPL-3.0-only"}
 
 
+def test_usual_wordings_are_found(spark):
+    lines = {"# SPDX-License-Identifier: MIT": "MIT", "Licensed under the MIT License.": "MIT", "This software is released under the MIT License.": "MIT",
+             "Distributed under the MIT license.": "MIT", "MIT Licence": "MIT", "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-or-later",
+             "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "This file is licensed under the GNU General Public License, version 3": "GPL-3.0-only",
+             "Released under the ISC License.": "ISC", "Not licensed under any license": None, "Not released under the MIT License.": None,
+             "Licensed under the GNU General Public License": None, "Licensed under the Apache License, Version 1.1": None,
+             "Released under the Example License.": None, "Licensed under the license": None, "She got her license at MIT in the spring": None}
+    filler = [f"Some words about the public version {i}" for i in range(50)]
+    files = spark.createDataFrame([(str(i), line) for i, line in enumerate([*lines, *filler])], "path string, text string")
+    found = {r.path: r.license for r in license_scan.licenses(files).collect()}
+    assert {line: found[str(i)] for i, line in enumerate(lines)} == lines
+    assert license_scan.licenses(files.where("false")).count() == 0
+
+
 def test_licenses_are_stated_or_inherited(spark):
     mit, gpl = license_scan.STATEMENTS["MIT"], license_scan.STATEMENTS["GPL-3.0-only"]
     rows = [("a/LICENSE", f"About\n{mit}"), ("a/b/c/x.py", "code"), ("a/b/COPYING.txt", gpl.upper()), ("a/y.py", None), ("z.py", "code"),
