@@ -19,6 +19,8 @@ from pricelens.llm.words import ngram_hashes, texts, word_hashes
 
 SHINGLE, RADIUS, BITS = 5, 19, 64
 PASS_BYTES = 4 << 20
+#: Windows whose fingerprints are computed at once; each takes about 800 bytes meanwhile.
+WINDOWS = 1 << 15
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
@@ -77,11 +79,12 @@ class Items:
         np.add.at(wanted, np.maximum(0, near - length + 1), 1)
         np.add.at(wanted, near + 1, -1)
         begins = np.flatnonzero(np.cumsum(wanted[:-1]))
-        for run in np.split(begins, np.flatnonzero(np.diff(begins) > 1) + 1):
+        runs = np.split(begins, np.flatnonzero(np.diff(begins) > 1) + 1)
+        for run in (run[i:i + WINDOWS] for run in runs for i in range(0, len(run), WINDOWS)):
             part = grams[run[0]:run[-1] + length]
             sums = np.concatenate([np.zeros((1, BITS), np.int64), np.cumsum(votes(part), axis=0)])
             ends = np.minimum(np.arange(len(run)) + length, len(part))
-            for at, i in self.indexes[n, length].within(fingerprints(sums[ends] - sums[:len(run)])):
+            for at, i in sorted(self.indexes[n, length].within(fingerprints(sums[ends] - sums[:len(run)]))):
                 item_id, own, _ = self.items[i]
                 similarity = alike(np.sort(part[at:ends[at]]), own)
                 if similarity >= least and similarity > best.get(item_id, (0,))[0]:

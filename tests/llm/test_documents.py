@@ -134,6 +134,34 @@ def test_benchmark_items_are_found_and_clean_documents_are_not(spark, corpus):
     assert found == {(1, 1): (1, 12), (1, 5): (1, 12), (5, 4): (1, 2)}
 
 
+@pytest.mark.parametrize("windows", [7, 1 << 15])
+def test_best_windows_match_a_search_of_all(monkeypatch, windows):
+    monkeypatch.setattr(decontamination, "WINDOWS", windows)
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(400)]
+    items = {i: draw.choices(words, k=60 + i % 3) for i in range(12)}
+    text = []
+    for i in [*range(9), 2, 2, 2, 2]:
+        changed = items[i][:]
+        changed[draw.randrange(60)] = "other"
+        text += draw.choices(words, k=draw.choice([0, 30])) + changed
+
+    def shingles(found):
+        return [tuple(found[i:i + 5]) for i in range(len(found) - 4)]
+
+    want, all_shingles = {}, shingles(text)
+    for i, item in items.items():
+        own = Counter(shingles(item))
+        size = own.total()
+        for start in range(len(all_shingles)):
+            part = Counter(all_shingles[start:start + size])
+            similarity = (own & part).total() / (own | part).total()
+            if similarity >= 0.8 and similarity > want.get(i, (0,))[0]:
+                want[i] = similarity, start, part.total() + 4
+    known = decontamination.Items([(i, " ".join(item).encode()) for i, item in items.items()])
+    assert known.found_in(" ".join(text).encode(), 0.8) == want and set(want) == set(range(9))
+
+
 def test_multi_index_finds_everything_within_the_radius():
     draw = np.random.default_rng(1)
     prints = draw.integers(0, 2 ** 64, 300, dtype=np.uint64)
