@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,6 +14,7 @@ import pytest
 
 from pricelens.llm import blocks, decontamination, jobs, katz, language_id, line_dedup, ngram_join, passages, quality
 from pricelens.llm.components import connected_components
+from pricelens.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, component string, size int, block string, place int"
 
@@ -181,6 +184,20 @@ def test_repeated_lines(spark):
     assert kept == {1: rows[0][1], 2: " \nown line two", 4: None, 5: "", 6: "\n\n", 7: "x"}
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    assert stored(spark.range(1000).repartition(4, "id"), "rows").count() == 1000
+    until = time.monotonic() + 10
+    while (left := {name for name in shuffled() - before if name.endswith(".data")}) and time.monotonic() < until:
+        time.sleep(0.1)
+    # Counting the rows shuffles one number for each file.
+    assert sum(os.path.getsize(name) for name in left if os.path.exists(name)) < 1000
+
+
 def test_long_words_count_to_their_end(spark):
     """Unlike URLs and lines without spaces stay, though they begin alike; near copies of them go."""
     rows = ["https://example.org/shop/item/blue-kettle", "https://example.org/about/people/history.html", "今天天气很好我们去公园散步然后回家吃饭",
