@@ -184,6 +184,13 @@ def test_repeated_lines(spark):
     assert kept == {1: rows[0][1], 2: " \nown line two", 4: None, 5: "", 6: "\n\n", 7: "x"}
 
 
+def test_lines_of_bands_are_shuffled_once(spark):
+    banded = stored(spark.range(100).selectExpr("id AS line_id", "id % 7 AS key"), "banded")
+    met = line_dedup._with_hubs(banded)
+    assert {r.line_id for r in met.collect()} < set(range(100))
+    assert "ReusedExchange" in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def shuffled():
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
