@@ -64,11 +64,16 @@ def with_hash_block(docs: DataFrame, blocks: int) -> DataFrame:
     return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 
 
+def gathered(docs: DataFrame) -> DataFrame:
+    """``docs`` with each block's documents together, so that a block is packed once and not by every task that has some of it."""
+    return docs.repartition("block").sortWithinPartitions("block")
+
+
 def packed_ngrams(docs: DataFrame, features: Callable[[int, bytes], tuple[np.ndarray, np.ndarray | int]],
                   shards: int) -> DataFrame:
     """(shard, block, keys, counts): the hashes that ``features(doc_id, text)`` finds, added up by block.
 
-    ``docs`` has doc_id, text and block. ``features`` returns hashes and a count for each, or one for all.
+    ``docs`` has doc_id, text and block, and is ``gathered``. ``features`` returns hashes and a count for each, or one for all.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

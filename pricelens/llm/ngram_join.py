@@ -54,7 +54,7 @@ def _rare_first(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     A shingle is stored as its number of documents, up to 32,767, and 48 bits of its hash: its place in the order.
     """
     n_blocks, n_shards = blocks.sizes(docs)
-    docs = blocks.with_hash_block(docs, n_blocks)
+    docs = blocks.gathered(blocks.with_hash_block(docs, n_blocks))
     packed = blocks.packed_ngrams(docs, lambda _, text: (_set_of(text, shingle_words), 1), n_shards)
     recurring = packed.groupBy("shard").applyInArrow(_recurring, "block int, keys binary, counts binary")
 

@@ -32,7 +32,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     Other columns are not read.
     """
     n_blocks, n_shards = blocks.sizes(docs)
-    docs = _in_order(docs.select("doc_id", "text"), n_blocks)
+    docs = blocks.gathered(_in_order(docs.select("doc_id", "text"), n_blocks))
     packed = blocks.packed_ngrams(docs, lambda _, text: (_windows(text.split(), window), 1), n_shards)
     recurring = packed.groupBy("shard").applyInArrow(_first_blocks, "block int, keys binary, others binary")
     passages = (docs.groupBy("block").cogroup(recurring.groupBy("block"))

@@ -62,6 +62,14 @@ def test_components_match_brute_force(docs, corpus, small_blocks):
     assert found == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("operator", [ngram_join.near_duplicates, passages.remove_repeats])
+def test_blocks_are_packed_once(docs, small_blocks, monkeypatch, operator):
+    packed, pack = [], blocks.packed_ngrams
+    monkeypatch.setattr(blocks, "packed_ngrams", lambda *given: packed.append(pack(*given)) or packed[-1])
+    operator(docs)
+    assert packed[0].count() == packed[0].select("shard", "block").distinct().count() > 1
+
+
 def test_tree_join_connects_what_all_pairs_connect():
     draw = random.Random(2)
     for _ in range(60):
