@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from pricelens.operators.dependence import partial_dependence
-from pricelens.operators.forest import fit_in_parts
+from pricelens.operators.forest import Forest, fit_in_parts
 from pricelens.plans import forecasts
 from pricelens.plans.listing_jobs import rejected_listings_job
 from pricelens.plans.models import ModelParams, fitted_models
@@ -77,3 +77,14 @@ def test_partial_dependence_matches_a_direct_computation(spark):
     spread = found.groupby("feature").mean_prediction.agg(lambda p: p.max() - p.min())
     assert np.allclose(effects, spread) and effects["a"] > effects["b"]
     assert partial_dependence(rows.where("false"), forest, columns, "code").count() == 0
+
+
+def test_rows_that_no_tree_tells_apart_are_priced_once(spark, monkeypatch):
+    rows = spark.range(400).select((F.col("id") % 10).cast("double").alias("a"), (F.col("id") / 400).alias("b"), (F.col("id") % 10 * 3).alias("label"))
+    forest = fit_in_parts(VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(rows).coalesce(1),
+                          RandomForestRegressor(featuresCol="x", numTrees=2, maxDepth=2, seed=1), 1)
+    priced, transform = [], Forest.transform
+    monkeypatch.setattr(Forest, "transform", lambda self, given, *names: priced.append(given.count()) or transform(self, given, *names))
+    assert partial_dependence(rows, forest, ["a", "b"], "").count() == 40
+    # Two levels have three cuts a tree at most.
+    assert sum(priced) <= 7 * 7 * 14
