@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators.cleaning import filter_valid_prices
-from pricelens.plans import audit_jobs, listing_jobs, profile_jobs, scoring
+from pricelens.plans import audit_jobs, listing_jobs, preparation, profile_jobs, scoring
 from pricelens.sources.feed_csv import parse_feed_lines
 from pricelens.sources.tables import read_table
 
@@ -85,3 +85,17 @@ def test_approximate_category_median_within_rank_error(spark, odd_dir):
         below = sum(1 for v in xs if v < row.approx_median)
         upto = sum(1 for v in xs if v <= row.approx_median)
         assert below - 0.01 * n - 1 <= 0.5 * n <= upto + 0.01 * n + 1
+
+
+def test_price_texts_are_counted_and_parsed_once_for_ranks_and_bounds(spark, odd_dir, monkeypatch):
+    parsed, parse = [], preparation.parse_prices
+    monkeypatch.setattr(preparation, "parse_prices", lambda rows, *fields: parsed.append(rows.columns) or parse(rows, *fields))
+    inputs = preparation.load_inputs(spark, odd_dir)
+    bounds = preparation.trim_bounds(inputs)
+    ranks = {r.actual_price: r.pct_rank for r in preparation.list_price_ranks(inputs.prices).collect()}
+    assert parsed == [["prices_amount_max", "prices_amount_min", "weight"]]
+    rows = preparation.parse_listing_fields(inputs.raw.select("prices_amount_max", "prices_amount_min")).toPandas()
+    expected = rows.actual_price.rank(pct=True)
+    assert len(ranks) == rows.actual_price.nunique() and all(ranks[p] == pytest.approx(r) for p, r in zip(rows.actual_price, expected) if p == p)
+    valid = rows[(rows.discounted_price <= rows.actual_price) & (rows.actual_price != 0)].discounted_price
+    assert bounds == pytest.approx((valid.quantile(0.01), valid.quantile(0.99)))
