@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -88,3 +90,14 @@ def test_rows_that_no_tree_tells_apart_are_priced_once(spark, monkeypatch):
     assert partial_dependence(rows, forest, ["a", "b"], "").count() == 40
     # Two levels have three cuts a tree at most.
     assert sum(priced) <= 7 * 7 * 14
+
+
+def test_the_next_month_is_fitted_while_one_is_forecast(spark, small_dir, monkeypatch):
+    fitting, predict, fit, waited = threading.Semaphore(0), forecasts.ForecastModels.predict, forecasts.fit_forecasts, []
+    monkeypatch.setattr(forecasts, "fit_forecasts", lambda *given: fitting.release() or fit(*given))
+    # The forecast of the first month goes on only once the models of the second are being fitted.
+    monkeypatch.setattr(forecasts.ForecastModels, "predict", lambda self, test: (waited or waited.append([fitting.acquire(timeout=60) for _ in range(2)])) and None or predict(self, test))
+    landed = F.get(F.array(*[F.lit(f"2026-0{m}-15").cast("timestamp") for m in (1, 2, 3)]), F.pmod(F.hash("listing_id"), F.lit(3)))
+    listings = landed_listings(spark, small_dir).withColumn("ingested_at", landed)
+    assert forecasts.monthly_backtest(listings, ModelParams(forest_trees=2, forest_depth=3)).count() == 8
+    assert waited == [[True, True]]
