@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators.cleaning import filter_valid_prices
+from pricelens.operators.cleaning import filter_valid_prices, parse_prices, trim_outliers
 from pricelens.plans import audit_jobs, listing_jobs, preparation, profile_jobs, scoring
 from pricelens.sources.feed_csv import parse_feed_lines
 from pricelens.sources.tables import read_table
@@ -39,6 +39,14 @@ def test_scans_read_only_needed_columns(spark, small_dir):
            "prices_merchant:string>" in plan
 
 
+def test_filters_do_not_repeat_the_parsing_of_prices(spark):
+    rows = spark.createDataFrame([("5.0", " 4 "), ("3", "4"), ("n/a", "1"), (None, None)], "prices_amount_max string, prices_amount_min string")
+    parsed = parse_prices(rows)
+    kept = trim_outliers(filter_valid_prices(parsed), 1.0, 9.0)
+    assert _plan(kept).count("translate(") == _plan(parsed).count("translate(") > 0
+    assert [(r.actual_price, r.discounted_price) for r in kept.collect()] == [(5.0, 4.0)]
+
+
 def test_approximate_bounds_within_rank_error(spark, odd_dir):
     exact = listing_jobs.price_outlier_bounds_job(spark, odd_dir).first()
     approx = profile_jobs.approx_price_outlier_bounds_job(spark, odd_dir).first()
