@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from pricelens.operators.forest import fit_in_parts
+from pricelens.operators.forest import fit_in_parts, load_forest
 from pricelens.operators.requests import validate_requests
 from pricelens.plans.forecasts import fit_forecasts
 from pricelens.plans.model_jobs import feature_importance
@@ -127,3 +127,22 @@ def test_importances_carry_the_names_of_their_features(spark):
     found = feature_importance(spark, SimpleNamespace(forest=forest)).orderBy("position").collect()
     assert [r.position for r in found] == list(range(1, 8)) and [r.importance for r in found] == sorted(r.importance for r in found)
     assert [r.feature for r in found][-2:] == [FEATURES[4], FEATURES[2]]
+
+
+def test_large_forest_learns_from_every_row(spark, scratch):
+    # Four of 900 groups of rows have a high label; a share of the rows would miss most of them.
+    group = [F.col("id") % 30, F.floor(F.col("id") / 30) % 30]
+    rows = spark.range(12_000).select(F.col("id").cast("string").alias("listing_id"), *[F.lit(1.0).alias(c) for c in FEATURES[2:]],
+                                      *[number.cast("double").alias(c) for number, c in zip(group, FEATURES)])
+    rows = rows.withColumn("label", F.when((F.col(FEATURES[0]) % 7 == 3) & (F.col(FEATURES[1]) == 11), 1000.0).otherwise(F.col(FEATURES[0])))
+    forest = fit_forest(rows, ModelParams(forest_trees=20, forest_fit_rows=300, forest_parts=3, forest_features="7"))
+    forest.save(f"{scratch}/forest")
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="x").transform(rows)
+    found, loaded = (f.transform(vectors, "x", "p").toPandas().sort_values("listing_id") for f in (forest, load_forest(f"{scratch}/forest", 3)))
+    assert len(found) == 12_000 and ((found.p > 500) == (found.label == 1000)).all()
+    assert found.p.between(0, 1000).all() and (found.groupby(FEATURES[:2]).p.nunique() == 1).all()
+    assert (found.p.to_numpy() == loaded.p.to_numpy()).all()
+    assert sum(forest.importances()) == pytest.approx(1) and max(forest.importances()[2:]) == 0
+    # The trees stay a table: a row for each of them in each region.
+    regions = len(forest.parts[0].shape["splits"]) + 1
+    assert regions >= 3 and forest.parts[0].trees.count() == 20 * regions
