@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from pricelens.operators.dependence import partial_dependence
 from pricelens.operators.forest import fit_in_parts, load_forest
 from pricelens.operators.requests import validate_requests
 from pricelens.plans.forecasts import fit_forecasts
@@ -146,3 +147,15 @@ def test_large_forest_learns_from_every_row(spark, scratch):
     # The trees stay a table: a row for each of them in each region.
     regions = len(forest.parts[0].shape["splits"]) + 1
     assert regions >= 3 and forest.parts[0].trees.count() == 20 * regions
+
+
+def test_large_forest_shows_how_prices_follow_a_feature(spark):
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("listing_id"), *[F.pmod(F.xxhash64("id", F.lit(i)), F.lit(12)).cast("double").alias(c)
+                                                                                      for i, c in enumerate(FEATURES)])
+    rows = rows.withColumn("label", F.col(FEATURES[0]) * 10 + F.col(FEATURES[1])).cache()
+    forest = fit_forest(rows, ModelParams(forest_trees=4, forest_fit_rows=900, forest_parts=2, forest_depth=8))
+    found = partial_dependence(rows, forest, FEATURES, "category_encoded").toPandas()
+    assert len(found) == 20 * 6 + 12
+    for r in found[(found.feature == FEATURES[0]) & found.point.isin([0, 13])].itertuples():
+        changed = VectorAssembler(inputCols=FEATURES, outputCol="x").transform(rows.withColumn(r.feature, F.lit(r.value)))
+        assert r.mean_prediction == pytest.approx(forest.transform(changed, "x", "p").agg(F.avg("p")).first()[0])
